@@ -23,7 +23,8 @@ def odd_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="txnrisk-tests", shuffle_partitions=8)
+    session = build_session("local[4]", app_name="txnrisk-tests", shuffle_partitions=8,
+                            extra_conf={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="txnrisk-tests-")

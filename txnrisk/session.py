@@ -47,14 +47,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     Models, manifests, snapshots and stream checkpoints live below it, so any
     executor can read them and a lost executor loses nothing.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store or HDFS path) before running this job")
-    return root.rstrip("/")
+    return ensure_checkpoint_dir(spark)
 
 
 def storage_path(spark: SparkSession, *parts: str) -> str:
@@ -88,3 +81,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure reliable checkpoints have a folder, and return it.
+
+    On a cluster the folder must be configured (``spark.checkpoint.dir``, a
+    shared filesystem). Only when none is configured and the session runs in
+    local mode, as in tests and single-machine runs, a fresh folder under the
+    system temporary directory is used.
+    """
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+        import tempfile
+        configured = tempfile.mkdtemp(prefix="txnrisk-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    return configured.rstrip("/")
