@@ -25,12 +25,14 @@ DEFAULT_BUCKETS = 64
 
 
 def value_prefix_sums(counts: DataFrame, groups: Sequence[str], value: str,
-                      measures: Sequence[str], n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                      measures: Sequence[str], n_buckets: int = DEFAULT_BUCKETS,
+                      with_next: bool = False) -> DataFrame:
     """Running totals of ``measures`` over strictly smaller ``value`` within each group.
 
     ``counts`` holds one row per (groups, value). The result keeps its columns and
     adds ``<m>_below`` (sum over smaller values in the group) and ``<m>_total``
-    (sum over the group) for every measure.
+    (sum over the group) for every measure; with ``with_next`` also
+    ``next_value``, the next larger value of the group (null for the largest).
     """
     groups = list(groups)
     probs = [i / n_buckets for i in range(1, n_buckets)]
@@ -42,10 +44,10 @@ def value_prefix_sums(counts: DataFrame, groups: Sequence[str], value: str,
     keyed = keyed.withColumn("_bucket", bucket).drop("_cuts")
 
     per_bucket = keyed.groupBy(*groups, "_bucket").agg(
-        *[F.sum(m).alias(f"_bsum_{m}") for m in measures])
+        *[F.sum(m).alias(f"_bsum_{m}") for m in measures], F.min(value).alias("_bmin"))
     bucket_order = Window.partitionBy(*groups).orderBy("_bucket")
     offsets = per_bucket.select(
-        *groups, "_bucket",
+        *groups, "_bucket", F.lead("_bmin").over(bucket_order).alias("_next_bucket_min"),
         *[F.coalesce(F.sum(f"_bsum_{m}").over(
             bucket_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
           .alias(f"_off_{m}") for m in measures],
@@ -54,13 +56,19 @@ def value_prefix_sums(counts: DataFrame, groups: Sequence[str], value: str,
     )
     local = Window.partitionBy(*groups, "_bucket").orderBy(value).rowsBetween(
         Window.unboundedPreceding, -1)
+    nxt = [F.lead(value).over(Window.partitionBy(*groups, "_bucket").orderBy(value))
+           .alias("_loc_next")] if with_next else []
     within = keyed.select(
-        "*", *[F.coalesce(F.sum(m).over(local), F.lit(0)).alias(f"_loc_{m}") for m in measures])
+        "*", *[F.coalesce(F.sum(m).over(local), F.lit(0)).alias(f"_loc_{m}") for m in measures],
+        *nxt)
     joined = within.join(offsets, [*groups, "_bucket"], "left")
+    extra = [F.coalesce(F.col("_loc_next"), F.col("_next_bucket_min")).alias("next_value")] \
+        if with_next else []
     return joined.select(
         *[c for c in counts.columns],
         *[(F.col(f"_off_{m}") + F.col(f"_loc_{m}")).alias(f"{m}_below") for m in measures],
         *[F.col(f"{m}_total") for m in measures],
+        *extra,
     )
 
 

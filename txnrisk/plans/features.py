@@ -16,14 +16,8 @@ from txnrisk.operators.target_rates import out_of_fold_rate, rate_map
 from txnrisk.session import ensure_utc
 from txnrisk.sources import tables
 
-# The 17 engineered model inputs, in table order.
-ENGINEERED_FEATURES = (
-    "txn_count_1h", "txn_count_24h", "txn_value_24h", "amt_was_missing", "amt_no_history",
-    "amt_dev_from_card_mean", "amt_dev_ratio_card_mean", "is_largest_for_card",
-    "hour_of_day", "day_of_week", "is_weekend", "is_late_night", "card_age_days",
-    "p_email_was_missing", "p_email_is_free", "card_amt_avg_30d", "device_type_fraud_rate",
-)
-TARGET_DERIVED_FEATURES = ("device_type_fraud_rate",)
+ENGINEERED_FEATURES = pf.ENGINEERED_FEATURES
+TARGET_DERIVED_FEATURES = pf.TARGET_DERIVED_FEATURES
 
 
 def payment_history(pay: DataFrame) -> DataFrame:
