@@ -23,12 +23,10 @@ def odd_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    folder = tempfile.mkdtemp(prefix="txnrisk-tests-")
     session = build_session("local[4]", app_name="txnrisk-tests", shuffle_partitions=8,
-                            extra_conf={"spark.driver.memory": "8g"})
+                            extra_conf={"spark.driver.memory": "8g",
+                                        "spark.checkpoint.dir": folder})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="txnrisk-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()

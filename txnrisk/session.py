@@ -83,22 +83,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure reliable checkpoints have a folder, and return it.
+    """The shared folder for checkpoints and stored artefacts, made ready for use.
 
-    On a cluster the folder must be configured (``spark.checkpoint.dir``, a
-    shared filesystem). Only when none is configured and the session runs in
-    local mode, as in tests and single-machine runs, a fresh folder under the
-    system temporary directory is used.
+    On a cluster it must be configured as ``spark.checkpoint.dir`` (a shared
+    filesystem). Only when it is not configured and the session runs in local
+    mode, as in tests and single-machine runs, a fresh folder under the system
+    temporary directory is used for this application.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not configured:
+    root = sc.getConf().get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(sc.applicationId)
+    if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         import tempfile
-        configured = tempfile.mkdtemp(prefix="txnrisk-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", configured)
+        root = tempfile.mkdtemp(prefix="txnrisk-")
+        _LOCAL_ROOTS[sc.applicationId] = root
+    root = root.rstrip("/")
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(configured)
-    return configured.rstrip("/")
+        sc.setCheckpointDir(f"{root}/checkpoints")
+    return root
