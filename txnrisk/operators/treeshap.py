@@ -182,11 +182,9 @@ def contributions(trees: list[Tree], x: np.ndarray, max_depth: int) -> tuple[np.
     return phi, bias
 
 
-CONTRIBUTION_SCHEMA = "TransactionID long, feature string, value double, contribution double"
-
-
 def shap_long(rows: DataFrame, trees: list[Tree], inputs: list[str], max_depth: int,
-              id_col: str = "TransactionID", inputs_col: str = "inputs") -> DataFrame:
+              id_col: str = "TransactionID", inputs_col: str = "inputs",
+              id_type: str = "long") -> DataFrame:
     """One row per (id, input) with its value and contribution, plus a 'bias' row per id."""
     names = list(inputs)
 
@@ -199,13 +197,14 @@ def shap_long(rows: DataFrame, trees: list[Tree], inputs: list[str], max_depth:
             ids = pdf[id_col].to_numpy()
             m = len(names)
             out = pd.DataFrame({
-                "TransactionID": np.repeat(ids, m + 1),
+                id_col: np.repeat(ids, m + 1),
                 "feature": np.tile(np.array(names + ["bias"], dtype=object), len(ids)),
                 "value": np.column_stack([x, np.full(len(ids), np.nan)]).ravel(),
                 "contribution": np.column_stack([phi, np.full(len(ids), bias)]).ravel(),
             })
             yield out
 
-    return rows.select(F.col(id_col).cast("long").alias(id_col), inputs_col).mapInPandas(
-        run, CONTRIBUTION_SCHEMA).withColumn(
+    schema = f"{id_col} {id_type}, feature string, value double, contribution double"
+    return rows.select(F.col(id_col).cast(id_type).alias(id_col), inputs_col).mapInPandas(
+        run, schema).withColumn(
         "value", F.when(F.col("feature") != "bias", F.col("value")))

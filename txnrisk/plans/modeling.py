@@ -170,13 +170,13 @@ def shap_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return contrib
 
 
-def top_reasons_from(contrib: DataFrame, k: int = 5) -> DataFrame:
+def top_reasons_from(contrib: DataFrame, k: int = 5, key: str = "TransactionID") -> DataFrame:
     """The k inputs with the largest absolute contribution per payment, with a sentence each."""
     c = contrib.where(F.col("feature") != "bias")
-    order = Window.partitionBy("TransactionID").orderBy(F.abs("contribution").desc(), "feature")
+    order = Window.partitionBy(key).orderBy(F.abs("contribution").desc(), "feature")
     top = c.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
     return top.select(
-        "TransactionID", "rank", "feature", "value", "contribution",
+        key, "rank", "feature", "value", "contribution",
         F.when(F.col("contribution") > 0, F.lit("increases")).otherwise(F.lit("decreases"))
         .alias("direction"),
         reason_text(F.col("feature"), F.col("value")).alias("reason"))
