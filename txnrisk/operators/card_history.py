@@ -44,19 +44,27 @@ _KIND_OWN, _KIND_NEXT_DAY, _KIND_LONG = 0, 1, 2
 
 def card_history_features(rows: DataFrame, *, keys: Sequence[str],
                           tie_break: Sequence[str], card_col: str = "card_uid",
-                          time_col: str = "t_us", amount_col: str = "amount") -> DataFrame:
+                          time_col: str = "t_us", amount_col: str = "amount",
+                          lifetime_col: str | None = None,
+                          prior: DataFrame | None = None) -> DataFrame:
     """History features for every row of ``rows``.
 
     ``rows`` holds one row per event with the key columns, the card id, the event
     time in microseconds (``time_col``), the amount (null when missing) and the
     ``tie_break`` columns that order rows of one card at the same instant.
     Returns ``keys`` + ``card_col`` + the history feature columns.
+
+    For incremental use on stored card state: rows whose ``lifetime_col`` is false
+    (the stored recent entries) count in the 1 h, 24 h and 30 d frames only, and
+    ``prior`` (card_uid, prior_nn, prior_sum, prior_max, prior_first_t) supplies
+    the lifetime totals of everything before them.
     """
     day = F.floor(F.col(time_col) / F.lit(MICROS_PER_DAY))
     carry = list(dict.fromkeys([*keys, *tie_break]))
+    lifetime = F.col(lifetime_col) if lifetime_col else F.lit(True)
     base = rows.select(*[F.col(c) for c in carry], F.col(card_col).alias("_card"),
                        F.col(time_col).alias("_t"), F.col(amount_col).cast("double").alias("_a"),
-                       day.alias("_day"))
+                       day.alias("_day"), lifetime.alias("_life"))
 
     # Own rows plus two narrow copies: into the next day (1 h / 24 h frames) and
     # into the day LONG_WINDOW_DAYS later (partial boundary day of the 30 d frame).
@@ -77,7 +85,7 @@ def card_history_features(rows: DataFrame, *, keys: Sequence[str],
     w_before = part.orderBy("_t", *tie_break).rowsBetween(Window.unboundedPreceding, -1)
 
     a0 = F.coalesce(F.col("_a"), F.lit(0.0))
-    own = F.col("_kind") == _KIND_OWN
+    own = (F.col("_kind") == _KIND_OWN) & F.col("_life")
     # Copies of the boundary day are at least 29 days old, so they never enter
     # the 1 h and 24 h frames; copies of the previous day never enter the 1 h
     # frame unless within the hour, exactly as the frame bound says.
@@ -91,16 +99,28 @@ def card_history_features(rows: DataFrame, *, keys: Sequence[str],
         F.count(F.when(own, F.col("_a"))).over(w_before).alias("_nn_day"),
         F.sum(F.when(own, F.col("_a"))).over(w_before).alias("_s_day"),
         F.max(F.when(own, F.col("_a"))).over(w_before).alias("_mx_day"),
-    ).where(own)
+    ).where(F.col("_kind") == _KIND_OWN)
 
     daily = _daily_prefix(base)
     joined = windowed.join(daily, (windowed["_card"] == daily["_dcard"]) &
                            (windowed["_bucket"] == daily["_dday"]), "left")
 
-    nn_before = F.coalesce(F.col("_nn_prev"), F.lit(0)) + F.col("_nn_day")
-    s_before = F.coalesce(F.col("_s_prev"), F.lit(0.0)) + F.coalesce(F.col("_s_day"), F.lit(0.0))
+    if prior is not None:
+        p = prior.select(F.col("card_uid").alias("_pcard"), F.col("prior_nn").alias("_pnn"),
+                         F.col("prior_sum").alias("_psum"), F.col("prior_max").alias("_pmax"),
+                         F.col("prior_first_t").alias("_pfirst"))
+        joined = joined.join(p, joined["_card"] == p["_pcard"], "left")
+    else:
+        joined = joined.select("*", *[F.lit(None).cast(t).alias(c) for c, t in
+                                      (("_pnn", "long"), ("_psum", "double"), ("_pmax", "double"),
+                                       ("_pfirst", "long"))])
+    nn_before = (F.coalesce(F.col("_nn_prev"), F.lit(0)) + F.col("_nn_day")
+                 + F.coalesce(F.col("_pnn"), F.lit(0)))
+    s_before = (F.coalesce(F.col("_s_prev"), F.lit(0.0)) + F.coalesce(F.col("_s_day"), F.lit(0.0))
+                + F.coalesce(F.col("_psum"), F.lit(0.0)))
     mean_before = F.when(nn_before > 0, s_before / nn_before)
-    max_before = F.greatest(F.col("_mx_prev"), F.col("_mx_day"))
+    max_before = F.greatest(F.col("_mx_prev"), F.col("_mx_day"), F.col("_pmax"))
+    first_t = F.least(F.col("_first_t"), F.col("_pfirst"))
     n_long = F.col("_nlong_edge") + F.coalesce(F.col("_n_mid"), F.lit(0))
     s_long = (F.coalesce(F.col("_slong_edge"), F.lit(0.0))
               + F.coalesce(F.col("_s_mid"), F.lit(0.0)))
@@ -119,7 +139,7 @@ def card_history_features(rows: DataFrame, *, keys: Sequence[str],
         F.when(mean_before.isNull() | (F.abs(mean_before) <= 1e-9), F.lit(1.0))
          .otherwise(a0 / mean_before).alias("amt_dev_ratio_card_mean"),
         (max_before.isNull() | (a0 > max_before)).cast("tinyint").alias("is_largest_for_card"),
-        ((F.col("_t") - F.col("_first_t")) / F.lit(float(MICROS_PER_DAY))).alias("card_age_days"),
+        ((F.col("_t") - first_t) / F.lit(float(MICROS_PER_DAY))).alias("card_age_days"),
     )
 
 
@@ -129,13 +149,14 @@ def _daily_prefix(base: DataFrame) -> DataFrame:
     This table has one row per card and active day, so a card with many payments
     still contributes only as many rows as it has days.
     """
+    life_a = F.when(F.col("_life"), F.col("_a"))
     per_day = base.groupBy("_card", "_day").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(F.coalesce(F.col("_a"), F.lit(0.0))).alias("_s0"),
-        F.count("_a").alias("_nn"),
-        F.sum("_a").alias("_s"),
-        F.max("_a").alias("_mx"),
-        F.min("_t").alias("_tmin"),
+        F.count(life_a).alias("_nn"),
+        F.sum(life_a).alias("_s"),
+        F.max(life_a).alias("_mx"),
+        F.min(F.when(F.col("_life"), F.col("_t"))).alias("_tmin"),
     )
     by_day = Window.partitionBy("_card").orderBy("_day")
     earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)

@@ -133,7 +133,8 @@ def save_card_state(state: DataFrame, path: str) -> None:
 
 
 def merge_card_state(snapshot: DataFrame, events: DataFrame,
-                     merged_ids: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                     merged_ids: DataFrame | None = None,
+                     retention_days: float = RECENT_DAYS) -> tuple[DataFrame, DataFrame]:
     """Fold a batch of accepted events into a stored card snapshot.
 
     Returns (new snapshot, new merged-id list). Events whose transaction_id is in
@@ -160,7 +161,7 @@ def merge_card_state(snapshot: DataFrame, events: DataFrame,
                               F.lit(0).alias("src"), i.cast("long").alias("pid"),
                               F.lit(None).cast("string").alias("eid"), e["amount"].alias("amount")))
     last = F.greatest(F.unix_micros(F.col("last_seen")) - origin, F.col("_last"))
-    edge = last - RECENT_DAYS * MICROS_PER_DAY
+    edge = last - F.lit(int(retention_days * MICROS_PER_DAY))
     no_entries = F.filter(old_entries, lambda e: F.lit(False))
     merged = F.filter(F.sort_array(F.concat(old_entries, F.coalesce(F.col("_new"), no_entries))),
                       lambda e: e["t_us"] >= edge)
