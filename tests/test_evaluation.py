@@ -14,6 +14,10 @@ CASES = [
     ("decision_bands", ["run_id", "TransactionID"]),
     ("recall_under_fpr", ["run_id"]),
     ("run_leaderboard", ["run_id"]),
+    ("expected_loss", ["run_id"]),
+    ("recall_at_precision", ["run_id"]),
+    ("best_f1_threshold", ["run_id"]),
+    ("operating_points", ["run_id", "option"]),
 ]
 
 
