@@ -7,7 +7,7 @@ and the lookup back onto rows is a join against a small aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.operators.common import attach_totals
@@ -55,22 +55,23 @@ def out_of_fold_rate(df: DataFrame, category: str, label: str, id_col: str, out:
 
     Folds are a seeded hash of the row id, so the encoding of a row never uses
     its own label and does not depend on partitioning. A category absent from
-    the other folds gets those folds' overall rate.
+    the other folds gets those folds' overall rate. One aggregation over the rows
+    gives the (category, fold) cells; every other total is a window over that
+    small table, and the result goes back to the rows by a join on (category, fold).
     """
     fold = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(n_folds)).cast("int")
     pos = F.coalesce(F.col(label), F.lit(0)).cast("long")
     tagged = df.withColumn("_fold", fold)
     per_fold = tagged.groupBy(category, "_fold").agg(
         F.count(F.lit(1)).alias("_fn"), F.sum(pos).alias("_fp"))
-    cat_tot = per_fold.groupBy(F.col(category).alias("_ck")).agg(
-        F.sum("_fn").alias("_cn"), F.sum("_fp").alias("_cp"))
-    fold_tot = per_fold.groupBy("_fold").agg(F.sum("_fn").alias("_gfn"), F.sum("_fp").alias("_gfp"))
-    all_tot = per_fold.agg(F.sum("_fn").alias("_gn"), F.sum("_fp").alias("_gp"))
-    # One row per (category, fold) that occurs among rows, holding the other-fold rate.
-    cells = (per_fold.join(cat_tot, per_fold[category].eqNullSafe(cat_tot["_ck"]))
-             .drop("_ck")
-             .join(fold_tot, "_fold"))
-    cells = attach_totals(cells, all_tot)
+    by_cat = Window.partitionBy(category)
+    by_fold = Window.partitionBy("_fold")
+    # The cells table has at most (categories x folds) rows, so a whole-table window is cheap.
+    everything = Window.partitionBy(F.lit(0))
+    cells = per_fold.select(
+        "*", F.sum("_fn").over(by_cat).alias("_cn"), F.sum("_fp").over(by_cat).alias("_cp"),
+        F.sum("_fn").over(by_fold).alias("_gfn"), F.sum("_fp").over(by_fold).alias("_gfp"),
+        F.sum("_fn").over(everything).alias("_gn"), F.sum("_fp").over(everything).alias("_gp"))
     other_n = F.col("_cn") - F.col("_fn")
     other_rate = F.when(other_n > 0, laplace_rate(F.col("_cp") - F.col("_fp"), other_n)).otherwise(
         laplace_rate(F.col("_gp") - F.col("_gfp"), F.col("_gn") - F.col("_gfn")))

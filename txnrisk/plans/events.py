@@ -9,7 +9,7 @@ from txnrisk.functions import payments as pf
 from txnrisk.operators.card_history import MICROS_PER_DAY, card_history_features
 from txnrisk.operators.target_rates import lookup_rate
 from txnrisk.plans.features import device_rate_map
-from txnrisk.session import ensure_utc
+from txnrisk.session import ensure_checkpoint_dir, ensure_utc
 from txnrisk.sources import messages as msg
 from txnrisk.sources import tables
 
@@ -205,8 +205,22 @@ def point_in_time_rows(spark: SparkSession, data_dir: str, events: DataFrame) ->
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features of each accepted event as of its own time, over payment history and earlier events."""
     ensure_utc(spark)
-    events = accepted_events(spark, data_dir)
-    return features_for_events(spark, data_dir, events)
+    return features_for_events(spark, data_dir, accepted_event_table(spark, data_dir))
+
+
+EVENT_FEATURE_INPUTS = ("transaction_id", "card_id", "event_dt", "amount", "device_type",
+                        "p_emaildomain")
+
+
+def accepted_event_table(spark: SparkSession, data_dir: str,
+                         columns=EVENT_FEATURE_INPUTS) -> DataFrame:
+    """Accepted first deliveries, narrow, parsed once and written under the checkpoint folder.
+
+    Several branches of a job read the events; the reliable checkpoint keeps the
+    topic from being parsed and de-duplicated once per branch.
+    """
+    ensure_checkpoint_dir(spark)
+    return accepted_events(spark, data_dir).select(*columns).checkpoint()
 
 
 def features_for_events(spark: SparkSession, data_dir: str, events: DataFrame) -> DataFrame:

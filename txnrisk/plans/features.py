@@ -69,14 +69,16 @@ def device_rate_map(spark: SparkSession, data_dir: str) -> DataFrame:
         "DeviceType", "is_overall", "n", "positives", "rate")
 
 
-def add_card_features(df: DataFrame, *, n_folds: int = 5, seed: int = 42) -> DataFrame:
+def add_card_features(df: DataFrame, *, n_folds: int = 5, seed: int = 42,
+                      history_source: DataFrame | None = None) -> DataFrame:
     """Append card_uid, event_time and the 17 engineered features to joined payments.
 
     The device rate is out-of-fold, so no row's label shapes its own encoding.
     The history features are computed on a narrow projection and joined back on
     TransactionID, which the de-duplicated input is already partitioned by.
+    ``history_source`` lets the history read payments without the identity join.
     """
-    hist = payment_history(df).drop("card_uid")
+    hist = payment_history(history_source if history_source is not None else df).drop("card_uid")
     dt = F.col("TransactionDT")
     cal = pf.calendar_columns(dt)
     mail = pf.email_columns(F.col("P_emaildomain"))
@@ -96,7 +98,8 @@ def add_card_features(df: DataFrame, *, n_folds: int = 5, seed: int = 42) -> Dat
 def build_card_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment joined to identity, with card key, event time and the 17 features."""
     ensure_utc(spark)
-    return add_card_features(tables.ingest_payments(spark, data_dir))
+    return add_card_features(tables.ingest_payments(spark, data_dir),
+                             history_source=tables.payments(spark, data_dir))
 
 
 def labelled_card_features(spark: SparkSession, data_dir: str) -> DataFrame:
