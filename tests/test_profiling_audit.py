@@ -2,7 +2,7 @@ import pytest
 
 from tests.conftest import odd_dir, sf_dir
 from tests.oracle import assert_same, run_sql
-from txnrisk.plans import audit, events, profiling
+from txnrisk.plans import audit, evaluation, events, profiling
 from txnrisk.plans.sql import reference_sql
 
 CASES = [
@@ -12,6 +12,12 @@ CASES = [
     (audit, "audit_merge", ["audit_date", "transaction_id"]),
     (audit, "join_outcomes", ["audit_date", "transaction_id"]),
     (events, "card_state_snapshot", ["card_uid"]),
+    (events, "events_from_payments", ["TransactionID"]),
+    (audit, "live_metrics", ["window_start"]),
+    (audit, "audit_summary", ["category", "name"]),
+    (audit, "audit_window_features", ["audit_date", "transaction_id"]),
+    (evaluation, "financial_impact", ["run_id", "segment"]),
+    (evaluation, "subgroup_recall", ["run_id", "group_name"]),
 ]
 
 
