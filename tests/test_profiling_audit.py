@@ -2,7 +2,7 @@ import pytest
 
 from tests.conftest import odd_dir, sf_dir
 from tests.oracle import assert_same, run_sql
-from txnrisk.plans import audit, evaluation, events, profiling
+from txnrisk.plans import audit, evaluation, events, monitoring, profiling
 from txnrisk.plans.sql import reference_sql
 
 CASES = [
@@ -18,6 +18,7 @@ CASES = [
     (audit, "audit_window_features", ["audit_date", "transaction_id"]),
     (evaluation, "financial_impact", ["run_id", "segment"]),
     (evaluation, "subgroup_recall", ["run_id", "group_name"]),
+    (monitoring, "rolling_performance", ["as_of"]),
 ]
 
 
