@@ -15,7 +15,7 @@ from txnrisk.operators.ranking import exact_auc, value_prefix_sums
 from txnrisk.plans import evaluation as runs_eval
 from txnrisk.plans.audit import audit_window_features, latest_audit_date
 from txnrisk.plans.features import build_card_features
-from txnrisk.session import ensure_utc
+from txnrisk.session import ensure_checkpoint_dir, ensure_utc
 from txnrisk.sources import audit as au
 from txnrisk.sources import tables
 
@@ -133,14 +133,20 @@ def _drift_inputs(spark: SparkSession, data_dir: str, as_of: dt.date | None):
             F.col("value").isNotNull())
 
     long = stack(base, "b").unionByName(stack(current, "c"))
+    # Several branches read the per-value counts; write them once (narrow: feature x value).
+    ensure_checkpoint_dir(spark)
     counts = long.groupBy("feature", "value").agg(
         F.count(F.when(F.col("src") == "b", 1)).alias("nb"),
-        F.count(F.when(F.col("src") == "c", 1)).alias("nc"))
+        F.count(F.when(F.col("src") == "c", 1)).alias("nc")).checkpoint()
     per = counts.groupBy("feature").agg(
         F.sum("nb").alias("_tb"), F.sum("nc").alias("_tc"),
         F.count(F.when(F.col("nb") > 0, 1)).alias("b_distinct"))
-    std = long.where(F.col("src") == "b").groupBy("feature").agg(
-        F.stddev_pop("value").alias("b_std"))
+    # Population deviation of the baseline from the weighted value counts (two passes).
+    mean = counts.groupBy("feature").agg(
+        (F.sum(F.col("nb") * F.col("value")) / F.sum("nb")).alias("_mean"))
+    std = counts.join(mean, "feature").groupBy("feature").agg(
+        F.sqrt(F.sum(F.col("nb") * F.pow(F.col("value") - F.col("_mean"), 2)) / F.sum("nb"))
+        .alias("b_std"))
     return counts, per.join(std, "feature", "left")
 
 
