@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.decisions import confidence_level, decision_band
 from txnrisk.operators import evaluation as ev
 from txnrisk.operators.common import safe_ratio
+from txnrisk.operators.quantiles import exact_quantiles
 from txnrisk.sources import tables
 
 RUN = "run_id"
@@ -224,9 +225,9 @@ def subgroup_recall(spark: SparkSession, data_dir: str, min_rows: int = 50,
     scored = scored_rows(spark, data_dir, extra=("TransactionAmt",))
     ident = tables.payment_identity(spark, data_dir).select("TransactionID", "DeviceType")
     rows = scored.join(run_thresholds(spark, data_dir), RUN).join(ident, "TransactionID", "left")
-    edges = rows.groupBy(RUN).agg(
-        F.percentile(F.col("TransactionAmt"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-         .alias("_q"))
+    edges = exact_quantiles(rows, [RUN], "TransactionAmt", [0.25, 0.5, 0.75],
+                            ["_q1", "_q2", "_q3"]).select(
+        RUN, F.array("_q1", "_q2", "_q3").alias("_q"))
     rows = rows.join(edges, RUN)
     amt = F.col("TransactionAmt")
     band = (F.when(amt.isNull(), None).when(amt <= F.col("_q")[0], 1)
