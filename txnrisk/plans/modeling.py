@@ -6,9 +6,6 @@ checkpoint folder with its manifest; scoring and explanation jobs load it.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +15,7 @@ from txnrisk.operators import evaluation as ev
 from txnrisk.operators import gbt, treeshap
 from txnrisk.operators.common import safe_ratio
 from txnrisk.plans.features import build_card_features, device_rate_map
-from txnrisk.plans.preparation import Imputation, prepare_rows
+from txnrisk.plans.preparation import Imputation, prepare_rows, split_features
 from txnrisk.session import ensure_checkpoint_dir, storage_path
 from txnrisk.sources import tables
 
@@ -27,16 +24,7 @@ DEFAULT_SETTINGS = gbt.GBTSettings()
 
 
 def _fingerprint(data_dir: str, *parts) -> str:
-    stamp = [data_dir]
-    for name in ("payments", "payment_identity"):
-        p = tables.table_path(data_dir, name)
-        try:
-            st = os.stat(p)
-            stamp.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
-        except OSError:
-            stamp.append(name)
-    stamp += [str(p) for p in parts]
-    return hashlib.sha1("|".join(stamp).encode()).hexdigest()[:16]
+    return tables.fingerprint(data_dir, ("payments", "payment_identity"), *parts)
 
 
 def model_path(spark: SparkSession, data_dir: str, settings: gbt.GBTSettings = DEFAULT_SETTINGS,
@@ -60,24 +48,24 @@ def train(spark: SparkSession, data_dir: str, settings: gbt.GBTSettings = DEFAUL
     scoring all read it.
     """
     path = model_path(spark, data_dir, settings, strategy)
-    prepared, imputation = prepare_rows(spark, data_dir, strategy, settings.seed)
-    prepared = prepared.checkpoint()
     if gbt.exists(spark, path) and not force:
         model, manifest = gbt.load(spark, path)
-    else:
-        model = gbt.fit(prepared, settings)
-        validation = gbt.score(model, prepared.where(F.col("split") == "validation"))
-        threshold = _validation_threshold(validation)
-        test = gbt.score(model, prepared.where(F.col("split") == "test"))
-        auc = ev.roc_auc(test.withColumn("_g", F.lit(1)), "_g").first()["auc"]
-        manifest = gbt.Manifest(
-            inputs=list(imputation.inputs), medians=list(imputation.medians), threshold=threshold,
-            model_version=f"{MODEL_NAME}-{path.rsplit('-', 1)[-1][:8]}",
-            settings=vars(settings) if hasattr(settings, "__dict__") else {},
-            metrics={"auc_roc": auc, "trees": float(model.getNumTrees)})
-        gbt.save(spark, model, manifest, path)
-        _record_run(spark, manifest, strategy)
+        test, _ = _scored_test_rows(spark, data_dir, model, manifest)
+        return model, manifest, test
+    prepared, imputation = prepare_rows(spark, data_dir, strategy, settings.seed)
+    prepared = prepared.checkpoint()
+    model = gbt.fit(prepared, settings)
+    validation = gbt.score(model, prepared.where(F.col("split") == "validation"))
+    threshold = _validation_threshold(validation)
     test = gbt.score(model, prepared.where(F.col("split") == "test"))
+    auc = ev.roc_auc(test.withColumn("_g", F.lit(1)), "_g").first()["auc"]
+    manifest = gbt.Manifest(
+        inputs=list(imputation.inputs), medians=list(imputation.medians), threshold=threshold,
+        model_version=f"{MODEL_NAME}-{path.rsplit('-', 1)[-1][:8]}",
+        settings=vars(settings) if hasattr(settings, "__dict__") else {},
+        metrics={"auc_roc": auc, "trees": float(model.getNumTrees)})
+    gbt.save(spark, model, manifest, path)
+    _record_run(spark, manifest, strategy)
     return model, manifest, test
 
 
@@ -124,9 +112,17 @@ def score_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test payments with label, inputs and score under the stored model."""
     model, manifest, _ = load_or_train(spark, data_dir)
-    prepared, _ = prepare_rows(spark, data_dir)
-    test = prepared.where(F.col("split") == "test")
-    return gbt.score(model, test), manifest
+    return _scored_test_rows(spark, data_dir, model, manifest)
+
+
+def _scored_test_rows(spark: SparkSession, data_dir: str, model, manifest: gbt.Manifest):
+    """Test rows are never resampled, so they come straight from the split table,
+    imputed with the medians stored in the manifest."""
+    test = split_features(spark, data_dir, manifest.settings.get("seed", 42)
+                          if manifest.settings else 42).where(F.col("split") == "test")
+    rows = _imputation(manifest).fill(test).select(
+        "TransactionID", F.col("isFraud").cast("int").alias("label"), "inputs")
+    return gbt.score(model, rows), manifest
 
 
 def export_test_predictions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -16,7 +16,8 @@ from txnrisk.operators.quantiles import exact_quantiles
 from txnrisk.operators.smote import smote, smote_then_undersample
 from txnrisk.plans.features import (ENGINEERED_FEATURES, build_card_features,
                                     labelled_card_features, numeric_inputs)
-from txnrisk.session import ensure_checkpoint_dir
+from txnrisk.session import path_exists, storage_path
+from txnrisk.sources import tables
 
 SEED = 42
 STRATEGIES = ("combined", "smote", "undersample", "none")
@@ -75,10 +76,18 @@ def fit_medians(train: DataFrame, inputs: list[str]) -> Imputation:
 
 
 def split_features(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Labelled feature rows with their split, written once under the checkpoint folder."""
-    ensure_checkpoint_dir(spark)
-    rows = labelled_card_features(spark, data_dir)
-    return sm.stratified_split(rows, "isFraud", "TransactionID", seed=seed).checkpoint()
+    """Labelled feature rows with their split, written once under the checkpoint folder.
+
+    The table is keyed by the input files and the seed, so preparation, training,
+    scoring of test rows and the release checks all read one copy.
+    """
+    path = storage_path(spark, "prepared",
+                        f"split-{tables.fingerprint(data_dir, ('payments', 'payment_identity'), seed)}")
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        rows = labelled_card_features(spark, data_dir)
+        sm.stratified_split(rows, "isFraud", "TransactionID", seed=seed) \
+            .write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def imputed_rows(spark: SparkSession, data_dir: str, seed: int = SEED):

@@ -18,6 +18,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def fingerprint(data_dir: str, names: tuple[str, ...], *parts) -> str:
+    """A short key for derived tables: the input files' sizes and times plus settings."""
+    import hashlib
+    import os
+    from txnrisk import __version__
+    stamp = [data_dir, __version__]
+    for name in names:
+        path = table_path(data_dir, name)
+        try:
+            st = os.stat(path)
+            stamp.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
+        except OSError:
+            stamp.append(name)
+    stamp += [str(p) for p in parts]
+    return hashlib.sha1("|".join(stamp).encode()).hexdigest()[:16]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
