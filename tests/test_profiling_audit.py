@@ -19,6 +19,8 @@ CASES = [
     (evaluation, "financial_impact", ["run_id", "segment"]),
     (evaluation, "subgroup_recall", ["run_id", "group_name"]),
     (monitoring, "rolling_performance", ["as_of"]),
+    (audit, "metric_series", ["ts", "metric"]),
+    (audit, "metric_alarms", ["alarm", "period_start"]),
 ]
 
 
