@@ -21,6 +21,7 @@ CASES = [
     (monitoring, "rolling_performance", ["as_of"]),
     (audit, "metric_series", ["ts", "metric"]),
     (audit, "metric_alarms", ["alarm", "period_start"]),
+    (audit, "meaningful_reasons", ["transaction_id"]),
 ]
 
 
