@@ -35,7 +35,7 @@ def _norm(v):
         return {k: _norm(x) for k, x in v.items()}
     if isinstance(v, float) and math.isnan(v):
         return None
-    if v is pd.NaT:
+    if v is pd.NaT or v is pd.NA:
         return None
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()

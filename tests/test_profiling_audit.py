@@ -22,6 +22,7 @@ CASES = [
     (audit, "metric_series", ["ts", "metric"]),
     (audit, "metric_alarms", ["alarm", "period_start"]),
     (audit, "meaningful_reasons", ["transaction_id"]),
+    (events, "parse_event_messages", ["msg_offset"]),
 ]
 
 

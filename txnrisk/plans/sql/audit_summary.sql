@@ -1,6 +1,6 @@
 -- Decision totals, each payment counted once on its earliest record per stage.
 WITH ok AS (
-  SELECT * FROM audit_records WHERE json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+  SELECT * FROM audit_records WHERE json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT'
 ), first AS (
   SELECT * FROM ok
   QUALIFY row_number() OVER (PARTITION BY transaction_id, stage ORDER BY written_at, body) = 1

@@ -1,6 +1,6 @@
 -- Scored decisions of the eight audit dates ending at the latest date, with feature vectors.
 WITH ok AS (
-  SELECT * FROM audit_records WHERE json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+  SELECT * FROM audit_records WHERE json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT'
 ), d AS (SELECT max(audit_date) AS as_of FROM audit_records), w AS (
   SELECT ok.* FROM ok, d WHERE stage = 'scored' AND audit_date BETWEEN d.as_of - 7 AND d.as_of
   QUALIFY row_number() OVER (PARTITION BY audit_date, transaction_id, stage

@@ -1,6 +1,6 @@
 -- Audited decisions with a usable confirmed outcome, score and threshold.
 WITH ok AS (
-  SELECT * FROM audit_records WHERE json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+  SELECT * FROM audit_records WHERE json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT'
 ), w AS (
   SELECT * FROM ok WHERE stage = 'scored'
   QUALIFY row_number() OVER (PARTITION BY audit_date, transaction_id, stage
