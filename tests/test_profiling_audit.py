@@ -23,6 +23,7 @@ CASES = [
     (audit, "metric_alarms", ["alarm", "period_start"]),
     (audit, "meaningful_reasons", ["transaction_id"]),
     (events, "parse_event_messages", ["msg_offset"]),
+    (audit, "stage_reconciliation", ["stage"]),
 ]
 
 
