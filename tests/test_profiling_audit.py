@@ -24,6 +24,7 @@ CASES = [
     (audit, "meaningful_reasons", ["transaction_id"]),
     (events, "parse_event_messages", ["msg_offset"]),
     (audit, "stage_reconciliation", ["stage"]),
+    (events, "point_in_time_features", ["transaction_id"]),
 ]
 
 
