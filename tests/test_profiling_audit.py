@@ -25,6 +25,7 @@ CASES = [
     (events, "parse_event_messages", ["msg_offset"]),
     (audit, "stage_reconciliation", ["stage"]),
     (events, "point_in_time_features", ["transaction_id"]),
+    (events, "update_card_state", ["card_uid"]),
 ]
 
 
