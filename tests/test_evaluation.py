@@ -18,6 +18,7 @@ CASES = [
     ("recall_at_precision", ["run_id"]),
     ("best_f1_threshold", ["run_id"]),
     ("operating_points", ["run_id", "option"]),
+    ("benchmark_floor", ["run_id"]),
 ]
 
 
