@@ -19,6 +19,7 @@ CASES = [
     ("best_f1_threshold", ["run_id"]),
     ("operating_points", ["run_id", "option"]),
     ("benchmark_floor", ["run_id"]),
+    ("champion_challenger", ["run_id", "point"]),
 ]
 
 
