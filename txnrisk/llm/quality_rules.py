@@ -23,7 +23,7 @@ MOST_REPEATED = 50  # per cent of words inside repeated windows of three
 
 
 def words_of(text: Column) -> Column:
-    return F.filter(F.split(text, SPACE), lambda w: w != "")
+    return F.array_remove(F.split(text, SPACE), "")
 
 
 def count_of(text: Column, characters: str) -> Column:
@@ -40,7 +40,7 @@ def repeated_words(hashes: Column) -> Column:
     hashes in text order: equal windows become neighbours in one sort."""
     def starts(ordered: Column) -> Column:
         last = F.size(ordered) - 1
-        return F.array_sort(F.filter(F.transform(ordered, lambda e, k: F.when(
+        return F.sort_array(F.filter(F.transform(ordered, lambda e, k: F.when(
             (k > 0) & (F.get(ordered, k - 1)["h"] == e["h"])
             | (k < last) & (F.get(ordered, k + 1)["h"] == e["h"]), e["k"])), lambda k: k.isNotNull()))
 
@@ -53,8 +53,9 @@ def repeated_words(hashes: Column) -> Column:
         """Name an intermediate array so that it is computed once."""
         return F.get(F.transform(F.array(value), body), F.lit(0))
 
-    ordered = F.array_sort(F.transform(hashes, lambda h, k: F.struct(h.alias("h"), k.alias("k"))))
-    return bound(ordered, lambda o: bound(starts(o), covered))
+    ordered = F.sort_array(F.transform(hashes, lambda h, k: F.struct(h.alias("h"), k.alias("k"))))
+    none = F.size(F.array_distinct(hashes)) == F.size(hashes)
+    return F.when(none, F.lit(0).cast("long")).otherwise(bound(ordered, lambda o: bound(starts(o), covered)))
 
 
 def measure(docs: DataFrame) -> DataFrame:

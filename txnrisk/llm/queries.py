@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm import (packing, personal_data, quality_model, quality_rules, simhash, token_files,
+from txnrisk.llm import (decontamination, packing, personal_data, quality_model, quality_rules, simhash, token_files,
                          tokens, toxicity)
 from txnrisk.llm.common import read_table, tokenizer_file
 from txnrisk.session import ensure_checkpoint_dir
@@ -93,3 +93,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
               for kind in personal_data.BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(personal_data.listed(base), 256).alias("base_sha256"),
                         personal_data.listed(F.col("pii")).alias("spans"))
+
+
+def benchmark_items_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that a document contains, exactly or reworded."""
+    return decontamination.find_items(read_table(spark, data_dir, "documents"),
+                                      read_table(spark, data_dir, "benchmark"))

@@ -12,6 +12,8 @@ from txnrisk.llm.common import worker_store
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+# Everything in ASCII but letters and digits; bytes of other characters count as letters.
+NOT_WORD = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 LOWER = np.arange(256, dtype=np.uint64) + np.uint64(1)
 LOWER[65:91] += np.uint64(32)
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
@@ -48,13 +50,14 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def find_words(texts: list[bytes]) -> Words:
-    """Words split at ASCII white space, with a polynomial hash from one running sum."""
+def find_words(texts: list[bytes], between: np.ndarray = SPACE) -> Words:
+    """Words split at the bytes marked in ``between`` (ASCII white space unless given), with
+    a polynomial hash of each from one running sum."""
     buffer = b"\n".join([b"", *texts, b""])  # a break before and after every text
     data = np.frombuffer(buffer, np.uint8)
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     text_start = 1 + np.concatenate([[0], np.cumsum(lengths + 1)])[:-1].astype(np.int64)
-    edge = np.diff(SPACE[data].view(np.int8))
+    edge = np.diff(between[data].view(np.int8))
     start, end = np.flatnonzero(edge == -1) + 1, np.flatnonzero(edge == 1) + 1
     up, down = _powers(len(data) + 1)
     total = np.concatenate([[np.uint64(0)], np.cumsum(LOWER[data] * up[:len(data)])])
