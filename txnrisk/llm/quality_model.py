@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from txnrisk.llm.words import Words, find_words, text_groups
 
@@ -147,21 +148,24 @@ def train_quality(docs: DataFrame, labels: DataFrame, most_rows: int = TRAIN_ROW
     return fit([tuple(r) for r in found.toLocalIterator()])
 
 
-def score_quality(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
-    """(doc_id, score 0 to 1) of every whole text; a null text is scored as an empty one.
+def score_quality(docs: DataFrame, model: dict[str, np.ndarray],
+                  carried: list[str] | None = None) -> DataFrame:
+    """Add ``score`` (0 to 1, higher: better) to the ``carried`` columns, all by default.
 
-    One narrow pass; the broadcast model has a fixed size. Ids may be null or repeat, and
-    other columns are ignored.
+    Every whole text is scored in one narrow pass; the broadcast model has a fixed size. A
+    null text is scored as an empty one. An input column named ``score`` is replaced.
     """
+    names = [n for n in carried or docs.columns if n != "score"]
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    rows = docs.select(F.struct(*[F.col(f"`{n}`") for n in names]).alias("row"),
+                       F.coalesce("text", F.lit("")).alias("text"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_groups(batches, 1):
             first, slot, value, stats = features(find_words(texts), np.array(list(map(len, texts))))
             sparse = join_features(first, slot, value, scale(stats, shared.value))
             odds = machine(*sparse, len(texts), shared.value)[0]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(logistic(odds))],
-                                             ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(logistic(odds))], ["row", "score"])
 
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(score, "doc_id long, score double")
+    schema = StructType([rows.schema["row"], StructField("score", DoubleType())])
+    return rows.mapInArrow(score, schema).select("row.*", "score")

@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm import (decontamination, packing, personal_data, quality_model, quality_rules, simhash, token_files,
+from txnrisk.llm import (decontamination, packing, personal_data, quality_model, quality_rules, repeats, simhash, token_files,
                          tokens, toxicity)
 from txnrisk.llm.common import read_table, tokenizer_file
 from txnrisk.session import ensure_checkpoint_dir
@@ -64,7 +64,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document by the factorisation machine; 0.3 and more counts as good."""
     docs = read_table(spark, data_dir, "documents")
     model = quality_model.train_quality(docs, training_labels(spark, data_dir, "quality"))
-    return (quality_model.score_quality(docs, model)
+    return (quality_model.score_quality(docs, model, ["doc_id"])
             .select("doc_id", held_out().alias("held_out"), "score",
                     (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted")))
 
@@ -99,3 +99,9 @@ def benchmark_items_found(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that a document contains, exactly or reworded."""
     return decontamination.find_items(read_table(spark, data_dir, "documents"),
                                       read_table(spark, data_dir, "benchmark"))
+
+
+def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that came before."""
+    return (repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))

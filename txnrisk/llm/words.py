@@ -33,7 +33,7 @@ class Words:
     hash: np.ndarray
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` or more powers of the base and of its inverse, kept by the worker."""
     held = worker_store("powers")
     if len(held.get("up", ())) < n:
@@ -59,7 +59,7 @@ def find_words(texts: list[bytes], between: np.ndarray = SPACE) -> Words:
     text_start = 1 + np.concatenate([[0], np.cumsum(lengths + 1)])[:-1].astype(np.int64)
     edge = np.diff(between[data].view(np.int8))
     start, end = np.flatnonzero(edge == -1) + 1, np.flatnonzero(edge == 1) + 1
-    up, down = _powers(len(data) + 1)
+    up, down = powers(len(data) + 1)
     total = np.concatenate([[np.uint64(0)], np.cumsum(LOWER[data] * up[:len(data)])])
     hashes = mixed((total[end] - total[start]) * down[start])
     text = np.searchsorted(text_start, start, "right") - 1
