@@ -24,7 +24,7 @@ STEP = 16          # words between passage starts
 PASSAGE = 2        # steps per passage
 LEAST_COSINE = 0.25
 LEAST_COMMON = 0.75   # share of the item's words in the common subsequence
-LEAST_ANSWER = 0.75   # share of the item's rarest words that must be present
+LEAST_ANSWER = 0.5    # share of the item's rarest words that must be present; replaced words are rare too
 MOST_ITEM_BYTES = 256 << 20
 
 

@@ -202,7 +202,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     binary, big = pa.binary(), pa.int64()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, group in text_groups(batches, 1, 8 << 20):
+        for batch, group in text_groups(batches, 1, 2 << 20):
             rows, first = first_of_each(segments(group, batch.column(0).to_numpy()))
             copies = later_copies(rows, first)
             yield batch_of([*blobs(rows[first], buckets, 0), *blobs(rows[copies], buckets, 1)],
