@@ -123,7 +123,7 @@ def latent_space(sequences: DataFrame, size: int) -> tuple[np.ndarray, np.ndarra
     idf = np.log((texts + 1) / (matrix[:, 0] + 1)) + 0.1
     left, strength, _ = np.linalg.svd(matrix[:, 1:] * idf[:, None], full_matrices=False)
     kept = strength > 1e-9 * max(strength.max(initial=0), 1e-9)
-    return idf, (left[:, kept] / strength[kept] * strength.max(initial=1.0)).astype(np.float32)
+    return idf, (left[:, kept] / np.sqrt(strength[kept] / strength.max(initial=1e-9))).astype(np.float32)
 
 
 def common_length(item: np.ndarray, words: np.ndarray) -> int:
