@@ -47,7 +47,7 @@ def test_undersample_and_sample_superset(spark):
     small = {r["id"] for r in sm.sample_rows(df, "id", 10).collect()}
     large = {r["id"] for r in sm.sample_rows(df, "id", 50).collect()}
     assert len(small) == 10 and small <= large
-    ranked = {r["id"] for r in sm.sample_rows(df, "id", 50, top_k_limit=0).collect()}
+    ranked = {r["id"] for r in sm.sample_rows(df, "id", 50).collect()}
     assert ranked == large
 
 

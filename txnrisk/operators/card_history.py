@@ -77,30 +77,42 @@ def card_history_features(rows: DataFrame, *, keys: Sequence[str],
     spread = base.select("*", shifted.alias("_s")).select(
         "*", F.col("_s.kind").alias("_kind"), F.col("_s.bucket").alias("_bucket")).drop("_s")
 
-    part = Window.partitionBy("_card", "_bucket")
-    by_time = part.orderBy("_t")
-    w_1h = by_time.rangeBetween(-MICROS_PER_HOUR, -1)
-    w_24h = by_time.rangeBetween(-MICROS_PER_DAY, -1)
-    w_long = by_time.rangeBetween(-LONG_WINDOW_DAYS * MICROS_PER_DAY, -1)
-    w_before = part.orderBy("_t", *tie_break).rowsBetween(Window.unboundedPreceding, -1)
+    # A frame [t - w, t) is the running total before t less the one before t - w. Totals
+    # from the start of a partition grow row by row, while Spark recomputes a sliding
+    # frame for every row. Markers at t - w pick up the earlier totals; amounts are summed
+    # as decimals, so that the difference loses no digits.
+    spans = {"1h": MICROS_PER_HOUR, "24h": MICROS_PER_DAY, "long": LONG_WINDOW_DAYS * MICROS_PER_DAY}
+    marks = [F.struct(F.lit(None).cast("string").alias("span"), F.col("_t").alias("at"))]
+    marks += [F.struct(F.lit(name).alias("span"), (F.col("_t") - width).alias("at"))
+              for name, width in spans.items()]
+    marked = spread.withColumn("_m", F.explode(F.when(
+        F.col("_kind") == _KIND_OWN, F.array(*marks)).otherwise(F.array(marks[0])))) \
+        .select("*", F.col("_m.span").alias("_span"), F.col("_m.at").alias("_at")).drop("_m")
 
+    part = Window.partitionBy("_card", "_bucket")
+    w_time = part.orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    w_before = part.orderBy("_at", *tie_break).rowsBetween(Window.unboundedPreceding, -1)
     a0 = F.coalesce(F.col("_a"), F.lit(0.0))
-    own = (F.col("_kind") == _KIND_OWN) & F.col("_life")
-    # Copies of the boundary day are at least 29 days old, so they never enter
-    # the 1 h and 24 h frames; copies of the previous day never enter the 1 h
-    # frame unless within the hour, exactly as the frame bound says.
-    windowed = spread.select(
+    event = F.col("_span").isNull()
+    own = event & (F.col("_kind") == _KIND_OWN) & F.col("_life")
+    totals = marked.select(
         "*",
-        F.count(F.lit(1)).over(w_1h).alias("_n1h"),
-        F.count(F.lit(1)).over(w_24h).alias("_n24h"),
-        F.sum(a0).over(w_24h).alias("_s24h"),
-        F.count(F.lit(1)).over(w_long).alias("_nlong_edge"),
-        F.sum(a0).over(w_long).alias("_slong_edge"),
-        F.count(F.when(own, F.col("_a"))).over(w_before).alias("_nn_day"),
-        F.sum(F.when(own, F.col("_a"))).over(w_before).alias("_s_day"),
-        F.max(F.when(own, F.col("_a"))).over(w_before).alias("_mx_day"),
+        F.count(F.when(event, 1)).over(w_time).alias("_n"),
+        F.coalesce(F.sum(F.when(event, a0.cast("decimal(28,10)"))).over(w_time), F.lit(0)).alias("_s"),
+        F.count(F.when(own, F.col("_a"))).over(w_before).alias("_nn_own"),
+        F.sum(F.when(own, F.col("_a"))).over(w_before).alias("_s_own"),
+        F.max(F.when(own, F.col("_a"))).over(w_before).alias("_mx_own"),
     ).where(F.col("_kind") == _KIND_OWN)
 
+    def since(total: str, span: str) -> Column:
+        return F.max(F.when(event, F.col(total))) - F.max(F.when(F.col("_span") == span, F.col(total)))
+
+    windowed = totals.groupBy("_card", "_bucket", "_t", "_a", "_life", *carry).agg(
+        since("_n", "1h").alias("_n1h"), since("_n", "24h").alias("_n24h"),
+        since("_s", "24h").cast("double").alias("_s24h"),
+        since("_n", "long").alias("_nlong_edge"), since("_s", "long").cast("double").alias("_slong_edge"),
+        *[F.max(F.when(event, F.col(f"_{name}_own"))).alias(f"_{name}_day") for name in ("nn", "s", "mx")])
+
     daily = _daily_prefix(base)
     joined = windowed.join(daily, (windowed["_card"] == daily["_dcard"]) &
                            (windowed["_bucket"] == daily["_dday"]), "left")

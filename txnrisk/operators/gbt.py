@@ -25,10 +25,10 @@ class GBTSettings:
     max_iter: int = 500
     max_depth: int = 6
     step_size: float = 0.05
-    subsampling_rate: float = 1.0
-    feature_subset: str = "all"
+    subsampling_rate: float = 0.8
+    feature_subset: str = "0.8"
     min_instances_per_node: int = 1
-    validation_tol: float = 0.01
+    validation_tol: float = 0.0
     max_bins: int = 32
     seed: int = 42
 
@@ -51,8 +51,10 @@ class Manifest:
 
 
 def fit(prepared: DataFrame, settings: GBTSettings, use_validation: bool = True) -> GBTClassificationModel:
-    """Fit on train rows, stopping early on validation rows when present.
+    """Fit on train rows, stopping in the round where validation loss no longer falls.
 
+    Rows are laid out by id first, because row sampling depends on the layout: the same
+    rows and seed give the same trees, another seed gives others.
     Fraud rows carry weight legitimate/fraud of the train rows, so an unbalanced
     train set still counts both classes equally.
     """
@@ -61,7 +63,8 @@ def fit(prepared: DataFrame, settings: GBTSettings, use_validation: bool = True)
     counts = {r["label"]: r["count"] for r in rows.where(F.col("split") == "train")
               .groupBy("label").count().collect()}
     pos_weight = (counts.get(0, 0) / counts[1]) if counts.get(1) else 1.0
-    data = rows.select(
+    placed = rows.repartition("TransactionID").sortWithinPartitions("TransactionID", "label", "inputs")
+    data = placed.select(
         array_to_vector("inputs").alias("features"), F.col("label").cast("double").alias("label"),
         F.when(F.col("label") == 1, F.lit(float(pos_weight))).otherwise(F.lit(1.0)).alias("weight"),
         (F.col("split") == "validation").alias("is_validation"))

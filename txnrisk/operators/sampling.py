@@ -73,16 +73,12 @@ def undersample(df: DataFrame, label: str, id_col: str, seed: int = 42,
 
 
 def sample_rows(df: DataFrame, id_col: str, n: int, seed: int = 42,
-                condition: Column | str | None = None, top_k_limit: int = 100_000) -> DataFrame:
+                condition: Column | str | None = None) -> DataFrame:
     """Exactly min(n, rows) rows in seeded random order; a larger n gives a superset.
 
-    Small samples are a top-k (per-partition heaps merged); large ones keep rows
-    whose seeded rank is below n, so nothing large is gathered in one task.
+    Rows whose seeded rank is below n are kept, so no size of sample is gathered in one task.
     """
     rows = df.where(condition) if condition is not None else df
-    key = seeded_key(seed, id_col)
-    if n <= top_k_limit:
-        return rows.withColumn("_h", key).orderBy("_h", id_col).limit(n).drop("_h")
     ranked = seeded_rank(rows, [], id_col, seed)
     return ranked.where(F.col("_rank") < n).drop("_rank", "_rank_n")
 

@@ -18,19 +18,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def input_files(spark: SparkSession, path: str) -> list[str]:
+    """Path, length and modification time of every file below a path, on any filesystem."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    listed = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hadoop, True)
+    found = []
+    while listed.hasNext():
+        status = listed.next()
+        found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+    return sorted(found)
+
+
 def fingerprint(data_dir: str, names: tuple[str, ...], *parts) -> str:
-    """A short key for derived tables: the input files' sizes and times plus settings."""
+    """A short key for derived tables: all input files with size and time, plus settings."""
     import hashlib
-    import os
     from txnrisk import __version__
-    stamp = [data_dir, __version__]
-    for name in names:
-        path = table_path(data_dir, name)
-        try:
-            st = os.stat(path)
-            stamp.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
-        except OSError:
-            stamp.append(name)
+    spark = SparkSession.active()
+    stamp = [__version__, *(f for name in names for f in input_files(spark, table_path(data_dir, name)))]
     stamp += [str(p) for p in parts]
     return hashlib.sha1("|".join(stamp).encode()).hexdigest()[:16]
 
@@ -52,9 +56,8 @@ def _nan_to_null(df: DataFrame) -> DataFrame:
 def payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments with repeated rows kept once and NaN as null.
 
-    Rows that share a TransactionID are copies, so one row per id is kept. The
-    de-duplication is a hash aggregate on the id with map-side combining; Catalyst
-    prunes the columns a caller does not use out of it.
+    Rows that share a TransactionID are copies, so one row per id is kept, combined
+    before the shuffle; Catalyst prunes the columns a caller does not use out of it.
     """
     raw = read_table(spark, data_dir, "payments")
     return _nan_to_null(raw.dropDuplicates(["TransactionID"]))
