@@ -1,71 +1,44 @@
-"""Drift on made-up traffic: normal against normal, shifted, and a 20% mixture."""
+"""Drift distances and tests on small columns whose results are worked out by hand."""
+
+import math
 
-import numpy as np
-import pandas as pd
 import pytest
 
 from txnrisk.operators.drift import drift_counts, drift_distances, drift_tests
 
-COLUMNS = ["txn_count_1h", "txn_count_24h", "amt_dev_ratio_card_mean", "card_age_days",
-           "hour_of_day", "device_type_fraud_rate"]
-
-
-def _normal(rng, n):
-    return pd.DataFrame({
-        "txn_count_1h": rng.poisson(1, n), "txn_count_24h": rng.poisson(5, n),
-        "amt_dev_ratio_card_mean": rng.normal(1, 0.3, n),
-        "card_age_days": np.maximum(rng.normal(300, 60, n), 0),
-        "hour_of_day": rng.integers(0, 24, n),
-        "device_type_fraud_rate": np.maximum(rng.normal(0.035, 0.01, n), 0)})
-
-
-def _shifted(rng, n):
-    return pd.DataFrame({
-        "txn_count_1h": rng.poisson(8, n), "txn_count_24h": rng.poisson(40, n),
-        "amt_dev_ratio_card_mean": rng.normal(5, 1, n),
-        "card_age_days": np.maximum(rng.normal(20, 10, n), 0),
-        "hour_of_day": rng.integers(0, 5, n),
-        "device_type_fraud_rate": np.maximum(rng.normal(0.25, 0.05, n), 0)})
-
-
-@pytest.fixture(scope="module")
-def frames(spark):
-    rng = np.random.default_rng(7)
-    def to_df(p):
-        return spark.createDataFrame(p.astype(float))
 
-    base = to_df(_normal(rng, 1000))
-    same = to_df(_normal(rng, 200))
-    shifted = to_df(_shifted(rng, 250))
-    mixed = to_df(pd.concat([_normal(rng, 200), _shifted(rng, 50)]))
-    return base, same, shifted, mixed
+def judged(spark, method, baseline, current):
+    frames = [spark.createDataFrame([(float(v),) for v in values], "x double") for values in (baseline, current)]
+    return method(*drift_counts(*frames, ["x"], materialise=False)).first()
 
 
-def _share(spark, base, current, method=drift_distances):
-    counts, per = drift_counts(base, current, COLUMNS, materialise=False)
-    d = method(counts, per).collect()
-    return sum(r["drifted"] for r in d) / len(d), {r["feature"]: r for r in d}
+@pytest.mark.parametrize("move, drifted", [(0, False), (5, True)])
+def test_moved_values_are_as_far_as_they_moved(spark, move, drifted):
+    # 0..9 has a standard deviation of sqrt(8.25).
+    row = judged(spark, drift_distances, range(10), range(move, 10 + move))
+    assert row["method"] == "wasserstein" and row["drifted"] == drifted
+    assert row["value"] == pytest.approx(move / math.sqrt(8.25))
 
 
-def test_no_drift_on_same_distribution(spark, frames):
-    # A baseline of 1,000 rows is judged by statistical tests rather than distances.
-    base, same, _, _ = frames
-    share, _ = _share(spark, base, same, drift_tests)
-    assert share < 0.5
+def test_few_values_are_compared_by_their_shares(spark):
+    # Shares (1/2, 1/2) against (1, 0), whose middle is (3/4, 1/4).
+    row = judged(spark, drift_distances, [0, 1] * 5, [0] * 10)
+    expected = (0.5 * math.log(2 / 3) + 0.5 * math.log(2)) / 2 + math.log(4 / 3) / 2
+    assert row["method"] == "jensenshannon" and row["drifted"]
+    assert row["value"] == pytest.approx(math.sqrt(expected))
 
 
-def test_full_drift_on_shifted_traffic(spark, frames):
-    base, _, shifted, _ = frames
-    share, rows = _share(spark, base, shifted)
-    assert share >= 0.5
-    assert rows["card_age_days"]["method"] == "wasserstein"
+def test_largest_gap_between_distributions(spark):
+    same = judged(spark, drift_tests, range(100), range(100))
+    apart = judged(spark, drift_tests, range(100), range(50, 150))
+    assert (same["method"], same["statistic"], same["drifted"]) == ("ks", 0.0, False)
+    assert apart["statistic"] == pytest.approx(0.5) and apart["drifted"]
 
 
-def test_mixture_shows_some_drift(spark, frames):
-    base, _, _, mixed = frames
-    share, _ = _share(spark, base, mixed)
-    assert share > 0
-    counts, per = drift_counts(base, mixed, COLUMNS, materialise=False)
-    tests = {r["feature"]: r for r in drift_tests(counts, per).collect()}
-    assert tests["card_age_days"]["method"] == "ks"
-    assert any(r["drifted"] for r in tests.values())
+def test_shares_against_expected_counts(spark):
+    # 20 rows are expected as 10 and 10 and come as 14 and 6: (16 + 16) / 10.
+    row = judged(spark, drift_tests, [0, 1] * 50, [0] * 14 + [1] * 6)
+    assert row["method"] == "chisquare" and row["statistic"] == pytest.approx(3.2)
+    assert row["p_value"] == pytest.approx(math.erfc(math.sqrt(1.6)))
+    unseen = judged(spark, drift_tests, [0, 1] * 50, [0, 1, 2])
+    assert unseen["p_value"] == 0.0 and unseen["drifted"]

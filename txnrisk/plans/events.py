@@ -49,19 +49,16 @@ def events_from_payments(spark: SparkSession, data_dir: str) -> DataFrame:
         pf.event_time(dt).alias("event_time"))
 
 
-def publish_events(events: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write events as JSON messages keyed by card, each card's events in event-time order.
+def publish_events(events: DataFrame, path: str) -> None:
+    """Write events as JSON messages keyed by card, in event-time order across the files.
 
-    Repartitioning by card keeps a card's messages in one ordered file, as a
-    keyed topic partition would.
+    Ranges of event time, not cards, are dealt to tasks, so a busy card is no hot spot and
+    its messages still stand in order.
     """
-    value = F.to_json(F.struct(*[c for c in events.columns if c not in ("TransactionID",
-                                                                          "event_time")]))
-    out = events.select(F.col("card_id").alias("key"), value.alias("value"), "event_time",
-                        "transaction_id")
-    out = (out.repartition(partitions, "key") if partitions else out.repartition("key"))
-    out.sortWithinPartitions("key", "event_time", "transaction_id").drop("transaction_id") \
-        .write.mode("errorifexists").json(path)
+    value = F.to_json(F.struct(*[c for c in events.columns if c not in ("TransactionID", "event_time")]))
+    (events.select(F.col("card_id").alias("key"), value.alias("value"), "event_time", "transaction_id")
+     .repartitionByRange("event_time", "transaction_id").sortWithinPartitions("event_time", "transaction_id")
+     .drop("transaction_id").write.json(path))
 
 
 def parse_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
