@@ -22,7 +22,8 @@ from txnrisk.llm.words import powers, mixed, text_groups
 
 LENGTH = 50
 GRAM = 24
-SHARD_BYTES = 1 << 19
+SHARD_BYTES = 1 << 17
+MERGE_BYTES = 1 << 20  # segments compared at once; those with one gram stay together
 LAST = 2**63 - 1  # stands for a null id: after all others
 ROW = np.dtype([("key", "<u8"), ("hash", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("size", "<u4")])
 
@@ -245,14 +246,25 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield batch_of(out, ["key", "doc", "start", "piece"], [big, big, pa.int32(), binary])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = [p for batch in batches for p in zip(*(c.to_pylist() for c in batch.columns))]
-        yield batch_of(repeated_windows(pieces), ["doc", "start", "size"], [big, pa.int32(), pa.int32()])
+        def runs(pieces: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+            return batch_of(repeated_windows(pieces), ["doc", "start", "size"], [big, pa.int32(), pa.int32()])
+
+        held, size, last = [], 0, None
+        for batch in batches:
+            for key, *piece in zip(*(c.to_pylist() for c in batch.columns)):
+                if size >= MERGE_BYTES and key != last:
+                    yield runs(held)
+                    held, size = [], 0
+                held.append(piece)
+                size += len(piece[2])
+                last = key
+        yield runs(held)
 
     wanted = (found.where("kind = 0").groupBy("doc")
               .agg(F.collect_list(F.struct("key", "start", "size")).alias("wanted")))
     pieces = (texts.select("doc", "text").join(wanted, "doc").select("doc", "text", "wanted")
               .mapInArrow(cut, "key long, doc long, start int, piece binary"))
-    shared = (pieces.repartition("key").select("doc", "start", "piece")
+    shared = (pieces.repartition("key").sortWithinPartitions("key")
               .mapInArrow(compare, "doc long, start int, size int"))
     spans = (found.where("kind = 1").select("doc", "start", "size").union(shared)
              .groupBy("doc").agg(F.collect_list(F.struct("start", "size")).alias("spans")))
