@@ -37,6 +37,6 @@ def test_rounds_end_when_validation_loss_stops_falling(rows):
     model = gbt.fit(rows, SMALL)
     assert 1 < model.getNumTrees < SMALL.max_iter
     data = rows.where("split = 'validation'").withColumn("features", array_to_vector("inputs")) \
-        .withColumn("label", F.col("label").cast("double"))
+        .withColumn("label", F.col("label").cast("double")).withColumn("weight", F.lit(1.0))
     losses = model.evaluateEachIteration(data)
     assert all(after <= before for before, after in zip(losses, losses[1:]))
