@@ -50,7 +50,7 @@ def published_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_medians(imputation: preparation.Imputation, spark: SparkSession, path: str) -> None:
-    rows = [(k, name, float(m)) for k, (name, m) in enumerate(zip(imputation.inputs, imputation.medians))]
+    rows = [(k, name, m) for k, (name, m) in enumerate(zip(imputation.inputs, imputation.medians))]
     keep(spark.createDataFrame(rows, "position int, input string, median double"), path)
 
 
