@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnrisk.operators.common import attach_totals, safe_ratio
+from txnrisk.operators.common import safe_ratio
 from txnrisk.session import ensure_utc
 from txnrisk.sources import audit as au
 from txnrisk.sources import messages as msg
@@ -49,7 +49,7 @@ def audit_summary_from(records: DataFrame) -> DataFrame:
     decisions = scored.groupBy(F.coalesce("decision", F.lit("UNKNOWN")).alias("name")).agg(
         F.count(F.lit(1)).cast("double").alias("value")).select(
         F.lit("decision").alias("category"), "name", "value")
-    confidence = agent.where(F.col("agent_confidence").isNotNull()).groupBy(
+    confidence = agent.where(F.col("agent_confidence") != "").groupBy(
         F.col("agent_confidence").alias("name")).agg(
         F.count(F.lit(1)).cast("double").alias("value")).select(
         F.lit("confidence").alias("category"), "name", "value")
@@ -184,19 +184,20 @@ def stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         ("held", held.select(F.count(F.lit(1)).alias("c"))),
         ("triaged", triaged.select(F.count(F.lit(1)).alias("c"))),
     ]
-    # Lost payments are the exception list of the reconciliation; it is sorted once.
-    lost_ids = lost.agg(F.sort_array(F.collect_list("transaction_id")).alias("lost_ids"))
-    table = None
+    # The exception list of the reconciliation stands in the row it belongs to and nowhere else.
+    table = lost.agg(F.sort_array(F.collect_list("transaction_id")).alias("lost_ids")).select(
+        F.lit(2).alias("_i"), F.lit("scored").alias("stage"), F.lit(None).cast("long").alias("count"), "lost_ids")
     for i, (stage, c) in enumerate(counts):
-        row = c.select(F.lit(i).alias("_i"), F.lit(stage).alias("stage"), F.col("c").alias("count"))
-        table = row if table is None else table.unionByName(row)
+        table = table.unionByName(c.select(
+            F.lit(i).alias("_i"), F.lit(stage).alias("stage"), F.col("c").alias("count"),
+            F.lit(None).cast("array<string>").alias("lost_ids")))
+    stages = table.groupBy("_i", "stage").agg(F.max("count").alias("count"),
+                                              F.first("lost_ids", ignorenulls=True).alias("lost_ids"))
     order = Window.orderBy("_i")
-    out = attach_totals(table, lost_ids)
-    return out.select(
+    return stages.select(
         "stage", "count",
         F.coalesce(F.lag("count").over(order) - F.col("count"), F.lit(0)).alias("pending"),
-        F.when(F.col("stage") == "scored", F.col("lost_ids"))
-         .otherwise(F.array().cast("array<string>")).alias("lost_ids"))
+        F.coalesce("lost_ids", F.array().cast("array<string>")).alias("lost_ids"))
 
 
 def latest_audit_date(spark: SparkSession, data_dir: str) -> dt.date | None:

@@ -20,4 +20,4 @@ FROM sc
 UNION ALL
 SELECT 'decision', coalesce(decision, 'UNKNOWN'), count(*)::DOUBLE FROM sc GROUP BY 2
 UNION ALL
-SELECT 'confidence', confidence, count(*)::DOUBLE FROM ag WHERE confidence IS NOT NULL GROUP BY 2
+SELECT 'confidence', confidence, count(*)::DOUBLE FROM ag WHERE confidence <> '' GROUP BY 2
