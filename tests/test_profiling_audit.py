@@ -2,7 +2,7 @@ import pytest
 
 from tests.conftest import odd_dir, sf_dir
 from tests.oracle import assert_same, run_sql
-from txnrisk.plans import audit, evaluation, events, monitoring, profiling
+from txnrisk.plans import audit, cases, evaluation, events, monitoring, profiling
 from txnrisk.plans.sql import reference_sql
 
 CASES = [
@@ -11,6 +11,7 @@ CASES = [
     (profiling, "amount_by_class", ["isFraud"]),
     (audit, "audit_merge", ["audit_date", "transaction_id"]),
     (audit, "join_outcomes", ["audit_date", "transaction_id"]),
+    (cases, "dispute_evidence", ["transaction_id"]),
     (events, "card_state_snapshot", ["card_uid"]),
     (events, "events_from_payments", ["TransactionID"]),
     (audit, "live_metrics", ["window_start"]),

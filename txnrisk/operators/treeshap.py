@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -182,6 +182,17 @@ def contributions(trees: list[Tree], x: np.ndarray, max_depth: int) -> tuple[np.
     return phi, bias
 
 
+def shap_array(inputs: Column, trees: list[Tree], max_depth: int) -> Column:
+    """The contributions of an array of inputs, in input order, as one array per row."""
+    @F.pandas_udf("array<double>")
+    def run(x: pd.Series) -> pd.Series:
+        if not len(x):
+            return pd.Series([], dtype=object)
+        return pd.Series(list(contributions(trees, np.vstack(x.to_numpy()).astype(float), max_depth)[0]))
+
+    return run(inputs)
+
+
 def shap_long(rows: DataFrame, trees: list[Tree], inputs: list[str], max_depth: int,
               id_col: str = "TransactionID", inputs_col: str = "inputs",
               id_type: str = "long") -> DataFrame:

@@ -6,7 +6,7 @@ checkpoint folder with its manifest; scoring and explanation jobs load it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.decisions import HOLD_EDGE, decision_band
@@ -150,13 +150,15 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(order).cast("int"))
 
 
+def tree_depth(manifest: gbt.Manifest) -> int:
+    return int((manifest.settings or {}).get("max_depth", DEFAULT_SETTINGS.max_depth))
+
+
 def _shap(spark: SparkSession, data_dir: str) -> tuple[DataFrame, gbt.Manifest, DataFrame]:
     scored, manifest = test_scores(spark, data_dir)
     _, _, path = load_or_train(spark, data_dir)
     trees = treeshap.read_trees(spark, f"{path}/model")
-    settings = manifest.settings or {}
-    depth = int(settings.get("max_depth", DEFAULT_SETTINGS.max_depth))
-    contrib = treeshap.shap_long(scored, trees, list(manifest.inputs), depth)
+    contrib = treeshap.shap_long(scored, trees, list(manifest.inputs), tree_depth(manifest))
     return contrib, manifest, scored
 
 
@@ -166,21 +168,29 @@ def shap_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return contrib
 
 
-def top_reasons_from(contrib: DataFrame, k: int = 5, key: str = "TransactionID") -> DataFrame:
-    """The k inputs with the largest absolute contribution per payment, with a sentence each."""
-    c = contrib.where(F.col("feature") != "bias")
-    order = Window.partitionBy(key).orderBy(F.abs("contribution").desc(), "feature")
-    top = c.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
-    return top.select(
-        key, "rank", "feature", "value", "contribution",
-        F.when(F.col("contribution") > 0, F.lit("increases")).otherwise(F.lit("decreases"))
-        .alias("direction"),
-        reason_text(F.col("feature"), F.col("value")).alias("reason"))
+def leading_reasons(inputs: Column, contributions: Column, names: list[str], k: int = 5) -> Column:
+    """The k inputs of a row with the largest absolute contribution, each with a sentence.
+
+    Works on the row's own arrays, so explaining takes no shuffle.
+    """
+    every = F.transform(F.array(*[F.lit(n) for n in names]), lambda name, i: F.struct(
+        (-F.abs(F.get(contributions, i))).alias("order"), name.alias("feature"),
+        F.get(inputs, i).alias("value"), F.get(contributions, i).alias("contribution")))
+    return F.transform(F.slice(F.array_sort(every), 1, k), lambda r, i: F.struct(
+        (i + 1).cast("int").alias("rank"), r["feature"].alias("feature"), r["value"].alias("value"),
+        r["contribution"].alias("contribution"),
+        F.when(r["contribution"] > 0, F.lit("increases")).otherwise(F.lit("decreases")).alias("direction"),
+        reason_text(r["feature"], r["value"]).alias("reason")))
 
 
 def top_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    contrib, _, _ = _shap(spark, data_dir)
-    return top_reasons_from(contrib)
+    """The five inputs that moved each test payment's score most, with a sentence each."""
+    scored, manifest = test_scores(spark, data_dir)
+    _, _, path = load_or_train(spark, data_dir)
+    explained = scored.withColumn("shap", treeshap.shap_array(
+        F.col("inputs"), treeshap.read_trees(spark, f"{path}/model"), tree_depth(manifest)))
+    reasons = leading_reasons(F.col("inputs"), F.col("shap"), list(manifest.inputs))
+    return explained.select("TransactionID", F.inline(reasons))
 
 
 def global_shap_from(contrib: DataFrame, k: int = 20) -> DataFrame:

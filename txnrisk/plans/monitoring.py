@@ -7,13 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.payments import ENGINEERED_FEATURES
+from txnrisk.functions.payments import ENGINEERED_FEATURES, null_nan
 from txnrisk.operators import evaluation as ev
 from txnrisk.operators.common import attach_totals, safe_ratio
 from txnrisk.operators import drift as drift_ops
 from txnrisk.operators.ranking import exact_auc
 from txnrisk.plans import evaluation as runs_eval
 from txnrisk.plans.audit import audit_window_features, latest_audit_date
+from txnrisk.plans.events import point_in_time_features
 from txnrisk.plans.features import build_card_features
 from txnrisk.session import ensure_checkpoint_dir, ensure_utc
 from txnrisk.sources import audit as au
@@ -168,3 +169,35 @@ def health_check(spark: SparkSession, data_dir: str, as_of: dt.date | None = Non
     return both.select(F.lit(as_of).cast("date").alias("as_of"), n_drifted.alias("n_drifted"),
                        dataset_drift.alias("dataset_drift"), status.alias("performance_status"),
                        verdict.alias("verdict"))
+
+
+PARITY_TOLERANCE = 0.01  # of the larger of the two values
+
+
+def feature_parity_from(live: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Compare two tables of (transaction_id, features) feature by feature, over ids in both.
+
+    One aggregate row holds the figures of all features and is then turned into one row
+    each, so payments are never multiplied and every feature has a row even without data.
+    """
+    both = live.select("transaction_id", F.struct(*ENGINEERED_FEATURES).alias("l")).join(
+        recomputed.select("transaction_id", F.struct(*ENGINEERED_FEATURES).alias("r")), "transaction_id")
+    figures = []
+    for name in ENGINEERED_FEATURES:
+        a, b = null_nan(F.col(f"l.{name}").cast("double")), null_nan(F.col(f"r.{name}").cast("double"))
+        gap = F.abs(a - b)
+        figures.append(F.struct(
+            F.lit(name).alias("feature"), F.count(gap).alias("compared"),
+            F.count_if(a.isNull() != b.isNull()).alias("one_sided"),
+            F.count_if(gap > PARITY_TOLERANCE * F.greatest(F.abs(a), F.abs(b))).alias("differing"),
+            F.max(gap).alias("largest_gap")))
+    per = both.agg(F.array(*figures).alias("f")).select(F.inline("f"))
+    return per.select("feature", "compared", "one_sided", "differing",
+                      safe_ratio(F.col("differing"), F.col("compared"), None).alias("differing_share"),
+                      "largest_gap", ((F.col("differing") == 0) & (F.col("one_sided") == 0)).alias("in_parity"))
+
+
+def feature_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the features that live scoring used equal those recomputed from history."""
+    live = au.latest_scored(spark, data_dir).select("transaction_id", *au.feature_columns())
+    return feature_parity_from(live, point_in_time_features(spark, data_dir))

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.plans import events, feature_report, features, monitoring, preparation
-from txnrisk.session import fresh_storage_path
+from txnrisk.plans import decisions, events, feature_report, features, monitoring, preparation
+from txnrisk.session import ensure_utc, fresh_storage_path
 
 
 def keep(df: DataFrame, path: str) -> DataFrame:
@@ -81,3 +81,22 @@ def health_check(spark: SparkSession, data_dir: str) -> DataFrame:
     report = monitoring.health_check(spark, data_dir)
     kept = keep(report.withColumn("checked_at", F.current_timestamp()), fresh_storage_path(spark, "health"))
     return kept.select(report.columns)
+
+
+def _triaged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts of all held payments, stored with one agent audit record each."""
+    ensure_utc(spark)
+    path = fresh_storage_path(spark, "triage")
+    verdicts = keep(decisions.triage_held_payments(spark, data_dir), f"{path}/verdicts")
+    decisions.agent_audit_records(verdicts).write.partitionBy("audit_date").parquet(f"{path}/audit")
+    return verdicts
+
+
+def triaged_holds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triage every held payment and write its agent audit record."""
+    return _triaged(spark, data_dir).drop("signals", "narrative")
+
+
+def triage_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readable account of every triage verdict, as it stands in the agent audit record."""
+    return _triaged(spark, data_dir).select("transaction_id", "fraud_probability", "decision", "signals", "narrative")
