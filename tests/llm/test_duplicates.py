@@ -69,10 +69,9 @@ def test_components_of_chains_hubs_and_loops(spark):
     assert found == {**{k: 1 for k in range(1, 31)}, **{k: 100 for k in range(100, 160)}, 499: 499, 500: 499}
 
 
-def test_repeated_strings_equal_brute_force(spark):
-    rows = corpus(2)
+def brute_removal(rows):
     seen, expected = set(), {}
-    for doc, text, _ in sorted(rows):
+    for doc, text, *_ in sorted(rows):
         raw = (text or "").encode()
         windows = [raw[k:k + 50] for k in range(len(raw) - 49)]
         gone = np.zeros(len(raw) + 2, int)
@@ -82,10 +81,27 @@ def test_repeated_strings_equal_brute_force(spark):
         seen.update(windows)
         kept = bytes(np.frombuffer(raw, np.uint8)[gone[1:-1] == 0])
         expected[doc] = (len(raw), int(gone.sum()), int((np.diff(gone) == 1).sum()), hashlib.md5(kept).digest())
+    return expected
+
+
+def removal(docs):
+    return {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], hashlib.md5(r["kept"]).digest())
+            for r in repeats.remove_repeats(docs).collect()}
+
+
+def test_repeated_strings_equal_brute_force(spark):
+    rows = corpus(2)
     docs = spark.createDataFrame(rows, "doc_id long, text string, kept string").repartition(4)
-    found = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], hashlib.md5(r["kept"]).digest())
-             for r in repeats.remove_repeats(docs).collect()}
-    assert found == expected
+    assert removal(docs) == brute_removal(rows)
+
+
+def test_every_occurrence_goes_when_the_source_is_in_another_partition(spark):
+    source = random.Random(4)
+    line, between = invented(source, 60), invented(source, 200)
+    texts = [invented(source, 20) + line + invented(source, 20), line + between + line + between[:90] + line]
+    rows = [(k, t) for k, t in enumerate([*texts, texts[1]])]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 3), "doc_id long, text string")
+    assert removal(docs) == brute_removal(rows)
 
 
 def test_merged_transforms_sort_by_fifty_characters():

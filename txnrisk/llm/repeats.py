@@ -100,6 +100,13 @@ def later_copies(rows: np.ndarray, first: np.ndarray) -> np.ndarray:
     return rows["doc"] > rows["doc"][lead]
 
 
+def several_documents(rows: np.ndarray) -> np.ndarray:
+    """Which rows, sorted by key, share their key with another document."""
+    begin = np.flatnonzero(np.append(True, rows["key"][1:] != rows["key"][:-1])[:len(rows)])
+    several = np.minimum.reduceat(rows["doc"], begin) < np.maximum.reduceat(rows["doc"], begin)
+    return np.repeat(several, np.diff(np.append(begin, len(rows))))
+
+
 def batch_of(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:
     columns = list(zip(*rows)) or [()] * len(names)
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
@@ -206,7 +213,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for batch, group in text_groups(batches, 1, 2 << 20):
             rows, first = first_of_each(segments(group, batch.column(0).to_numpy()))
             copies = later_copies(rows, first)
-            yield batch_of([*blobs(rows[first], buckets, 0), *blobs(rows[copies], buckets, 1)],
+            yield batch_of([*blobs(rows[~copies], buckets, 0), *blobs(rows[copies], buckets, 1)],
                            ["bucket", "kind", "rows"], [big, pa.int32(), binary])
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,9 +236,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         rows, first = first_of_each(np.concatenate(held))
         copies = later_copies(rows, first)
         yield runs(rows[copies], 1)
-        rows = rows[first]  # one for each content; several with one key must be compared
-        same = np.append(rows["key"][1:] == rows["key"][:-1], False)
-        yield runs(rows[same | np.append(False, same[:-1])], 0)
+        rows = rows[~copies]
+        yield runs(rows[several_documents(rows)], 0)
 
     found = store(texts.select("doc", "text").mapInArrow(deal, "bucket long, kind int, rows binary")
                   .repartition("bucket").select("bucket", "kind", "rows")
