@@ -104,6 +104,23 @@ def test_every_occurrence_goes_when_the_source_is_in_another_partition(spark):
     assert removal(docs) == brute_removal(rows)
 
 
+def test_a_passage_of_many_documents_is_not_merged_at_once(spark, monkeypatch):
+    source = random.Random(6)
+    passage = invented(source, 12)
+    rows = [(k, f"{source.getrandbits(200):x}{passage}{source.getrandbits(200):x}") for k in range(2000)]
+    merge_all, most = repeats.repeated_windows, 1 << 14
+
+    def bounded(pieces):
+        assert sum(len(p[2]) for p in pieces) <= 2 * most
+        return merge_all(pieces)
+
+    monkeypatch.setattr(repeats, "repeated_windows", bounded)
+    monkeypatch.setattr(repeats, "MERGE_BYTES", most)
+    monkeypatch.setattr(repeats, "HELD_ROWS", 5000)
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 8), "doc_id long, text string")
+    assert removal(docs) == brute_removal(rows)
+
+
 def test_merged_transforms_sort_by_fifty_characters():
     source = random.Random(9)
     texts = [np.frombuffer("".join(source.choices("ab", k=n)).encode() * 2, np.uint8) for n in (60, 90, 200)]

@@ -6,6 +6,8 @@ with one hash form a segment. Segments that are equal as a whole are settled by
 content hash; the others that share a gram are compared byte by byte: each shard of them
 gets its Burrows-Wheeler transform, and the transforms are merged by refining how they
 interleave. Blocks that are still together after 50 characters are the repeated strings.
+A gram with more segments than one merge can hold, as at the edge of a passage that many
+documents share, has its windows dealt out once more, by their own 50 bytes.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.llm.common import store
@@ -23,7 +25,8 @@ from txnrisk.llm.words import powers, mixed, text_groups
 LENGTH = 50
 GRAM = 24
 SHARD_BYTES = 1 << 17
-MERGE_BYTES = 1 << 20  # segments compared at once; those with one gram stay together
+MERGE_BYTES = 1 << 20  # segments compared at once, and the most that one gram may add
+HELD_ROWS = 1 << 22  # segments a task gathers before it settles what it can
 LAST = 2**63 - 1  # stands for a null id: after all others
 ROW = np.dtype([("key", "<u8"), ("hash", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("size", "<u4")])
 
@@ -100,11 +103,14 @@ def later_copies(rows: np.ndarray, first: np.ndarray) -> np.ndarray:
     return rows["doc"] > rows["doc"][lead]
 
 
-def several_documents(rows: np.ndarray) -> np.ndarray:
-    """Which rows, sorted by key, share their key with another document."""
+def shared_keys(rows: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows, sorted by key, share their key with another document, and which of these
+    have a key with more than ``most`` bytes."""
     begin = np.flatnonzero(np.append(True, rows["key"][1:] != rows["key"][:-1])[:len(rows)])
     several = np.minimum.reduceat(rows["doc"], begin) < np.maximum.reduceat(rows["doc"], begin)
-    return np.repeat(several, np.diff(np.append(begin, len(rows))))
+    crowded = several & (np.add.reduceat(rows["size"].astype(np.int64), begin) > most)
+    counts = np.diff(np.append(begin, len(rows)))
+    return np.repeat(several, counts), np.repeat(crowded, counts)
 
 
 def batch_of(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:
@@ -217,7 +223,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                            ["bucket", "kind", "rows"], [big, pa.int32(), binary])
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
+        held, count, most = [], 0, HELD_ROWS
+        crowded = np.empty(0, np.uint64)
 
         def runs(rows: np.ndarray, kind: int) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
@@ -225,19 +232,37 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                  pa.array(rows["key"].view(np.int64)), pa.array(rows["start"].astype(np.int32)),
                  pa.array(rows["size"].astype(np.int32))], ["doc", "kind", "key", "start", "size"])
 
+        def sort_out() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Copies of a smaller document, rows of crowded keys, and all others."""
+            rows, first = first_of_each(np.concatenate(held))
+            copies = later_copies(rows, first)
+            later, rows = rows[copies], rows[~copies]
+            many = shared_keys(rows, MERGE_BYTES)[1]
+            return later, rows[many], rows[~many]
+
         for batch in batches:
             for kind, blob in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                rows = unpack(blob)
                 if kind:
-                    yield runs(unpack(blob), 1)
-                else:
-                    held.append(unpack(blob))
-        if not held:
-            return
-        rows, first = first_of_each(np.concatenate(held))
-        copies = later_copies(rows, first)
-        yield runs(rows[copies], 1)
-        rows = rows[~copies]
-        yield runs(rows[several_documents(rows)], 0)
+                    yield runs(rows, 1)
+                    continue
+                if len(crowded):
+                    known = np.isin(rows["key"], crowded)
+                    yield runs(rows[known], 2)
+                    rows = rows[~known]
+                held.append(rows)
+                count += len(rows)
+                if count >= most:
+                    later, many, rows = sort_out()
+                    yield runs(later, 1)
+                    yield runs(many, 2)
+                    crowded = np.union1d(crowded, many["key"])
+                    held, count, most = [rows], len(rows), max(most, 2 * len(rows))
+        if held:
+            later, many, rows = sort_out()
+            yield runs(later, 1)
+            yield runs(many, 2)
+            yield runs(rows[shared_keys(rows, MERGE_BYTES)[0]], 0)
 
     found = store(texts.select("doc", "text").mapInArrow(deal, "bucket long, kind int, rows binary")
                   .repartition("bucket").select("bucket", "kind", "rows")
@@ -251,6 +276,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 out += [(w["key"], doc, w["start"], raw[w["start"]:w["start"] + w["size"]]) for w in wanted]
             yield batch_of(out, ["key", "doc", "start", "piece"], [big, big, pa.int32(), binary])
 
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, types = ["doc", "start", "window"], [big, pa.int32(), binary]
+        for batch in batches:
+            out = []
+            for _, doc, start, piece in zip(*(c.to_pylist() for c in batch.columns)):
+                for k in range(len(piece) - LENGTH + 1):
+                    out.append((doc, start + k, piece[k:k + LENGTH]))
+                    if len(out) == SHARD_BYTES:
+                        yield batch_of(out, names, types)
+                        out = []
+            yield batch_of(out, names, types)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def runs(pieces: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
             return batch_of(repeated_windows(pieces), ["doc", "start", "size"], [big, pa.int32(), pa.int32()])
@@ -266,12 +303,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 last = key
         yield runs(held)
 
-    wanted = (found.where("kind = 0").groupBy("doc")
-              .agg(F.collect_list(F.struct("key", "start", "size")).alias("wanted")))
-    pieces = (texts.select("doc", "text").join(wanted, "doc").select("doc", "text", "wanted")
-              .mapInArrow(cut, "key long, doc long, start int, piece binary"))
-    shared = (pieces.repartition("key").sortWithinPartitions("key")
+    def pieces(kind: int) -> DataFrame:
+        wanted = (found.where(F.col("kind") == kind).groupBy("doc")
+                  .agg(F.collect_list(F.struct("key", "start", "size")).alias("wanted")))
+        return (texts.select("doc", "text").join(wanted, "doc").select("doc", "text", "wanted")
+                .mapInArrow(cut, "key long, doc long, start int, piece binary"))
+
+    shared = (pieces(0).repartition("key").sortWithinPartitions("key")
               .mapInArrow(compare, "doc long, start int, size int"))
+    if not found.where("kind = 2").isEmpty():
+        least = F.min("doc").over(Window.partitionBy("window"))
+        shared = shared.union(pieces(2).mapInArrow(windows, "doc long, start int, window binary")
+                              .withColumn("least", least).where("doc > least")
+                              .select("doc", "start", F.lit(LENGTH).alias("size")))
     spans = (found.where("kind = 1").select("doc", "start", "size").union(shared)
              .groupBy("doc").agg(F.collect_list(F.struct("start", "size")).alias("spans")))
 
