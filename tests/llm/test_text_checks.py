@@ -106,3 +106,19 @@ def test_benchmark_items_are_found_reworded(spark):
     assert found == {(100, 0), (101, 1), (102, 2), (200, 2), (301, 0)}
     assert decontamination.find_items(docs.limit(0), benchmark).count() == 0
     assert decontamination.find_items(docs, benchmark.limit(0)).count() == 0
+
+
+def test_benchmark_items_are_found_in_any_case_and_script(spark):
+    # Made-up items; the documents change their case, their quotes and dashes, and what stands around them.
+    items = ["Où l'élève âgé a-t-il été forcé de répéter \"la leçon\" près du théâtre fermé",
+             "Die größte Straße führt über schöne Hügel - müde Gäste hören späte Vögel",
+             "北京的夏天很热但是冬天非常寒冷而且干燥多风"]
+    texts = [items[0].upper(), items[1].upper().replace(" - ", "\u2013"),
+             items[0].replace("'", "\u2019").replace('"la leçon"', "\u00abla leçon\u00bb"), f"他说{items[2]}对吗"]
+    source = random.Random(8)
+    filler = lambda: " ".join("".join(source.choices("abcdefgh", k=5)) for _ in range(60))
+    docs = spark.createDataFrame([(k, f"{filler()} {t} {filler()}") for k, t in enumerate([*texts, ""])],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_items(docs, benchmark).collect()}
+    assert found == {(0, 0), (1, 1), (2, 0), (3, 2)}

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.common import store
-from txnrisk.llm.words import NOT_WORD, find_words, text_groups
+from txnrisk.llm.words import letter_words, text_groups
 
 RANK = 256
 STEP = 16          # words between passage starts
@@ -38,10 +38,10 @@ def read_items(benchmark: DataFrame) -> tuple[list, list[np.ndarray], np.ndarray
     if size > MOST_ITEM_BYTES:
         raise ValueError("benchmark too large to search at once; pass it in parts")
     items = rows.collect()
-    found = find_words([r["text"].encode() for r in items], NOT_WORD)
-    vocabulary = np.unique(found.hash)
-    terms = np.searchsorted(vocabulary, found.hash).astype(np.int32) + 1
-    first = np.searchsorted(found.text, np.arange(len(items) + 1))
+    hashes, text = letter_words([r["text"].encode() for r in items])
+    vocabulary = np.unique(hashes)
+    terms = np.searchsorted(vocabulary, hashes).astype(np.int32) + 1
+    first = np.searchsorted(text, np.arange(len(items) + 1))
     return [r["item_id"] for r in items], [terms[a:b] for a, b in zip(first, first[1:])], vocabulary
 
 
@@ -52,11 +52,11 @@ def term_sequences(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch, texts in text_groups(batches, 1):
-            found = find_words(texts, NOT_WORD)
-            at = np.minimum(np.searchsorted(known, found.hash), max(len(known) - 1, 0))
-            terms = np.where(known[at] == found.hash, at + 1, 0).astype(np.int32) if len(known) \
-                else np.zeros(len(found.hash), np.int32)
-            first = np.searchsorted(found.text, np.arange(len(texts) + 1))
+            hashes, text = letter_words(texts)
+            at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
+            terms = np.where(known[at] == hashes, at + 1, 0).astype(np.int32) if len(known) \
+                else np.zeros(len(hashes), np.int32)
+            first = np.searchsorted(text, np.arange(len(texts) + 1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([terms[a:b].tobytes() for a, b in zip(first, first[1:])],
                                            pa.binary())], ["doc_id", "terms"])

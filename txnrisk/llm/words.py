@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -12,8 +13,10 @@ from txnrisk.llm.common import worker_store
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
-# Everything in ASCII but letters and digits; bytes of other characters count as letters.
-NOT_WORD = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+# Scripts without spaces: Thai to Myanmar, Khmer, Kana, Han and their extensions.
+UNSPACED = [(0xE00, 0x10A0), (0x1780, 0x1800), (0x3005, 0x3008), (0x3041, 0x3100), (0x31F0, 0x3200),
+            (0x3400, 0x4DC0), (0x4E00, 0xA000), (0xA9E0, 0xAA00), (0xAA60, 0xAA80), (0xF900, 0xFB00),
+            (0x20000, 0x40000)]
 LOWER = np.arange(256, dtype=np.uint64) + np.uint64(1)
 LOWER[65:91] += np.uint64(32)
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
@@ -50,14 +53,41 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def find_words(texts: list[bytes], between: np.ndarray = SPACE) -> Words:
-    """Words split at the bytes marked in ``between`` (ASCII white space unless given), with
-    a polynomial hash of each from one running sum."""
+def character_kinds() -> np.ndarray:
+    """Per code point 1 for letters, digits and marks, 2 for characters that are a word each, else 0."""
+    held = worker_store("characters")
+    if "kinds" not in held:
+        kinds = np.array([c.isalnum() or unicodedata.category(c)[0] == "M" for c in map(chr, range(0x110000))],
+                         np.int8)
+        for low, high in UNSPACED:
+            kinds[low:high] *= 2
+        held["kinds"] = kinds
+    return held["kinds"]
+
+
+def letter_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, text) of every run of letters and digits, whatever its case and script."""
+    folded = [unicodedata.normalize("NFKC", t.decode()).casefold() for t in texts]
+    data = np.frombuffer("\n".join(["", *folded, ""]).encode("utf-32-le"), np.uint32)
+    lengths = np.fromiter(map(len, folded), np.int64, len(folded))
+    text_start = 1 + np.cumsum(lengths + 1) - (lengths + 1)
+    kind = character_kinds()[data]
+    here, after = kind[:-1], kind[1:]
+    start = np.flatnonzero((after == 2) | (after == 1) & (here != 1)) + 1
+    end = np.flatnonzero((here == 2) | (here == 1) & (after != 1)) + 1
+    up, down = powers(len(data) + 1)
+    total = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * up[:len(data)])])
+    hashes = mixed((total[end] - total[start]) * down[start])
+    return hashes, np.searchsorted(text_start, start, "right") - 1
+
+
+def find_words(texts: list[bytes]) -> Words:
+    """Words split at ASCII white space, with a polynomial hash of each from one running sum."""
     buffer = b"\n".join([b"", *texts, b""])  # a break before and after every text
     data = np.frombuffer(buffer, np.uint8)
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     text_start = 1 + np.concatenate([[0], np.cumsum(lengths + 1)])[:-1].astype(np.int64)
-    edge = np.diff(between[data].view(np.int8))
+    edge = np.diff(SPACE[data].view(np.int8))
     start, end = np.flatnonzero(edge == -1) + 1, np.flatnonzero(edge == 1) + 1
     up, down = powers(len(data) + 1)
     total = np.concatenate([[np.uint64(0)], np.cumsum(LOWER[data] * up[:len(data)])])
