@@ -122,3 +122,13 @@ def test_benchmark_items_are_found_in_any_case_and_script(spark):
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
     found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_items(docs, benchmark).collect()}
     assert found == {(0, 0), (1, 1), (2, 0), (3, 2)}
+
+
+def test_long_benchmark_items_are_found(spark):
+    source = random.Random(12)
+    text = lambda n: " ".join("".join(source.choices("abcdefgh", k=6)) for _ in range(n))
+    items = [text(n) for n in (1500, 3000, 40)]
+    rows = [(k, text(300)) for k in range(20)] + [(100 + k, f"{text(50)} {i} {text(50)}") for k, i in enumerate(items)]
+    found = decontamination.find_items(spark.createDataFrame(rows, "doc_id long, text string"),
+                                       spark.createDataFrame(list(enumerate(items)), "item_id int, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(100, 0), (101, 1), (102, 2)}

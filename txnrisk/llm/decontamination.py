@@ -152,11 +152,14 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     sequences = store(term_sequences(docs, vocabulary), "terms")
     idf, vectors = latent_space(sequences, len(vocabulary))
     weighted = vectors * idf[:, None].astype(np.float32)
-    queries = np.stack([weighted[t - 1].sum(axis=0) for t in items]) if items \
+    # Long items are compared in parts, as a passage is far from a whole much longer than itself.
+    parts = [np.array_split(t, max(1, len(t) // (PASSAGE * STEP))) for t in items]
+    part_start = np.cumsum([0, *map(len, parts)])[:-1]
+    queries = np.stack([weighted[p - 1].sum(axis=0) for own in parts for p in own]) if items \
         else np.zeros((0, vectors.shape[1]), np.float32)
     queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)
     rarest = [set((t[np.argsort(-idf[t - 1], kind="stable")[:-(-len(t) // 4)]]).tolist()) for t in items]
-    shared = docs.sparkSession.sparkContext.broadcast((items, rarest, weighted, queries))
+    shared = docs.sparkSession.sparkContext.broadcast((items, rarest, weighted, queries, part_start))
 
     def check(item: np.ndarray, rare: set[int], words: np.ndarray, start: int) -> tuple[float, float]:
         reach, best = len(item) + len(item) // 2 + 2, (0.0, 0.0)
@@ -172,7 +175,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return best
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, rarest, weighted, queries = shared.value
+        items, rarest, weighted, queries, part_start = shared.value
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
@@ -190,6 +193,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 found: dict[tuple[int, int], tuple[float, float, float]] = {}
                 for low in range(0, len(passage), 4096):
                     cosine = passage[low:low + 4096] @ queries.T
+                    if len(part_start) < len(queries):
+                        cosine = np.maximum.reduceat(cosine, part_start, axis=1)
                     for row, item in zip(*np.nonzero(cosine >= LEAST_COSINE)):
                         d = int(doc[low + row])
                         if found.get((d, item), (0.0,))[0] == 1.0:
