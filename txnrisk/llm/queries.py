@@ -11,8 +11,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm import (decontamination, packing, personal_data, quality_model, quality_rules, repeats, simhash, token_files,
-                         tokens, toxicity)
+from txnrisk.llm import (decontamination, fill_middle, language, packing, personal_data, quality_model, quality_rules,
+                         repeats, simhash, spelling, token_files, tokens, toxicity)
 from txnrisk.llm.common import read_table, tokenizer_file
 from txnrisk.session import ensure_checkpoint_dir
 
@@ -105,3 +105,23 @@ def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings of 50 bytes that came before."""
     return (repeats.remove_repeats(read_table(spark, data_dir, "documents"))
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training, with digests of the
+    output and of the text rebuilt from it."""
+    return fill_middle.rearranged_digests(read_table(spark, data_dir, "documents"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of at least six letters that occur five times or more, with their likely spelling."""
+    words = spelling.count_words(read_table(spark, data_dir, "documents"))
+    return spelling.spelling_variants(words.where("n >= 5")).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    filters = language.train_languages(docs, docs.where(~held_out()).select("doc_id", "lang"))
+    return (language.predict_languages(docs, filters)
+            .select("doc_id", held_out().alias("held_out"), "lang_pred", "score"))
