@@ -1,34 +1,53 @@
-"""Boosted-tree fraud model on MLlib: fit, score, store and reload with its manifest.
+"""Boosted trees for one or many fits at once: fit, score, store and reload with a manifest.
 
-The manifest (input order, train medians, operating threshold, parameters and
-metrics) is stored next to the fitted model, so scoring jobs align and impute
-their inputs exactly as in training. Manifests are written through Spark, so
-any shared filesystem the cluster can reach works.
+Seed checks, cross-validation and settings searches need dozens of similar models. Fitted one by
+one, each would start several small Spark jobs per tree. Here rows are held as blocks of binned
+inputs, and all fits grow at once. While a data set spans several blocks, each level is one job for
+all fits: it adds up gradient histograms, whose size depends on inputs and bins only, and hands the
+driver one split per node. A data set within one block needs no such exchange, so each of its fits
+runs through in one task. Both ways give the same trees.
+
+Gradients are rounded to multiples of 2**-24, which makes their sums exact in any order, and rows are
+sampled by a hash of their content. So equal rows and seeds give equal trees on any layout.
 """
 
 from __future__ import annotations
 
 import json
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
+from types import SimpleNamespace as Plain  # travels to tasks without its class
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.session import path_exists
+from txnrisk.operators.treeshap import Tree
+from txnrisk.session import ensure_checkpoint_dir, path_exists
+
+BLOCK_ROWS = 1 << 16    # most rows of one block, on average
+EDGE_ROWS = 20_000      # rows per data set, on average, that bin edges are taken from
+PENALTY = 1.0           # added to the curvature of every leaf, so leaves of few rows stay small
+CHECKPOINT_ROUNDS = 50
+NODE_SCHEMA = ("tree int, node int, left int, right int, feature int, threshold double, value double, "
+               "cover double, gain double")
 
 
 @dataclass(frozen=True)
 class GBTSettings:
-    """Learner settings: rounds, depth, rate, row share, column share and leaf minimum."""
+    """Learner settings. ``patience`` is the number of rounds without gain on the validation
+    rows after which a fit ends; the trees up to its best round are kept."""
+
     max_iter: int = 500
     max_depth: int = 6
     step_size: float = 0.05
-    subsampling_rate: float = 0.8
-    feature_subset: str = "0.8"
-    min_instances_per_node: int = 1
-    validation_tol: float = 0.0
+    row_share: float = 0.8
+    column_share: float = 0.8
+    min_child_weight: float = 1.0
+    patience: int = 50
     max_bins: int = 32
     seed: int = 42
 
@@ -50,45 +69,380 @@ class Manifest:
         return Manifest(**json.loads(text))
 
 
-def fit(prepared: DataFrame, settings: GBTSettings, use_validation: bool = True) -> GBTClassificationModel:
-    """Fit on train rows, stopping in the round where validation loss no longer falls.
+@dataclass
+class Model:
+    """Trees whose leaf values add up to the log-odds of fraud, and the gain of every split."""
+
+    trees: list[Tree]
+    gains: list[np.ndarray]
+
+    def importances(self, n_inputs: int) -> np.ndarray:
+        """Every input's part of the gain of all splits."""
+        total = np.zeros(n_inputs)
+        for tree, gain in zip(self.trees, self.gains):
+            np.add.at(total, tree.feature[tree.feature >= 0], gain[tree.feature >= 0])
+        return total / (total.sum() or 1.0)
+
+    def probability(self, x: np.ndarray) -> np.ndarray:
+        margin = np.zeros(len(x))
+        for tree in self.trees:
+            margin += tree.value[leaf_of(tree, x, tree.threshold)]
+        return 1 / (1 + np.exp(-margin))
+
+
+def leaf_of(tree: Tree | Plain, x: np.ndarray, limit: np.ndarray) -> np.ndarray:
+    """The node that every row of ``x`` ends in; ``limit`` holds the largest value that goes left."""
+    node, row = np.zeros(len(x), np.int64), np.arange(len(x))
+    while True:
+        split = tree.feature[node]
+        if (split < 0).all():
+            return node
+        below = x[row, split] <= limit[node]
+        node = np.where(split < 0, node, np.where(below, tree.left[node], tree.right[node]))
+
+
+@dataclass
+class Growing:
+    """One fit while it grows: finished trees, the tree in work and its open nodes."""
+
+    data: int
+    settings: GBTSettings
+    weight: float               # of a fraud row
+    model: Model
+    tree: Tree | None = None
+    limit: np.ndarray | None = None   # bins instead of thresholds
+    gain: np.ndarray | None = None
+    open: np.ndarray | None = None
+    depth: int = 0
+    losses: list[float] = field(default_factory=list)
+
+    def plain(self) -> Plain:
+        """What a task needs to know to grow the open nodes."""
+        tree = Plain(**{c: getattr(self.tree, c) for c in ("left", "right", "feature", "value")})
+        return Plain(tree=tree, limit=self.limit, open=self.open, weight=self.weight, settings=Plain(**vars(self.settings)))
+
+    def start_tree(self) -> None:
+        self.tree = Tree(*(np.array([v]) for v in (-1, -1, -1)), *(np.zeros(1) for _ in range(3)))
+        self.limit, self.gain, self.open = np.zeros(1, np.int64), np.zeros(1), np.zeros(1, np.int64)
+
+    def split(self, found: np.ndarray) -> np.ndarray:
+        """Split the open nodes by rows of (gain, input, bin, slope and curvature left, and right).
+
+        The two nodes below each become the open ones, unless they lie as deep as allowed.
+        Returns which nodes were split.
+        """
+        tree = self.tree
+        if len(tree.left) == 1:
+            tree.cover[0], self.depth = found[0, 4] + found[0, 6], 0
+        split = np.flatnonzero(found[:, 0] > 1e-9)
+        gain, feature, limit, *sides = found[split].T
+        node, below = self.open[split], len(tree.left) + 2 * np.arange(len(split))
+        tree.left[node], tree.right[node], tree.feature[node] = below, below + 1, feature
+        self.limit[node], self.gain[node] = limit, gain
+        slope, curve = (np.stack(pair, axis=1).ravel() for pair in (sides[::2], sides[1::2]))
+        none = np.full(len(slope), -1)
+        tree.left, tree.right, tree.feature = (np.append(c, none) for c in (tree.left, tree.right, tree.feature))
+        tree.value = np.append(tree.value, -self.settings.step_size * slope / (curve + PENALTY))
+        tree.cover = np.append(tree.cover, curve)
+        self.limit, self.gain = np.append(self.limit, none), np.append(self.gain, np.zeros(len(none)))
+        self.depth += 1
+        deeper = self.depth < self.settings.max_depth
+        self.open = np.arange(len(tree.left) - len(none), len(tree.left)) if deeper else none[:0]
+        return split
+
+    def keep_tree(self) -> None:
+        """Add the finished tree; its thresholds are bins until ``with_thresholds``."""
+        self.tree.threshold = self.limit.astype(float)
+        self.model.trees.append(self.tree)
+        self.model.gains.append(self.gain)
+
+    def ended(self) -> bool:
+        """True once validation loss has not fallen for too long; keeps the best trees then."""
+        rounds = len(self.model.trees)
+        best = int(np.argmin(self.losses)) if self.losses else rounds
+        if rounds < self.settings.max_iter and len(self.losses) - 1 - best < self.settings.patience:
+            return False
+        self.model = Model(self.model.trees[:best], self.model.gains[:best])
+        return True
+
+
+def make_block(data: int, bins: np.ndarray, label: np.ndarray, checked: np.ndarray, key: np.ndarray,
+               margins: dict[str, np.ndarray]) -> Plain:
+    """Some rows of one data set, those to validate on ``checked``, with the log-odds of every fit."""
+    return Plain(data=data, bins=bins, label=label, checked=checked, key=key, margins=margins)
+
+
+def slopes(block: Plain, name: str, fit: Plain, rounds: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows sampled for a tree, with the slope and curvature of their loss."""
+    salt = np.uint64((fit.settings.seed * 1_000_003 + rounds) * 0x9E3779B97F4A7C15 & (1 << 64) - 1)
+    drawn = (block.key ^ salt) * np.uint64(0xD6E8FEB86659FD93)
+    drawn = ((drawn ^ (drawn >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(40)
+    rows = np.flatnonzero(~block.checked & (drawn < fit.settings.row_share * (1 << 24)))
+    p = 1 / (1 + np.exp(-block.margins[name][rows]))
+    weight = np.where(block.label[rows] == 1, fit.weight, 1.0)
+    exact = float(1 << 24)
+    return rows, np.round((p - block.label[rows]) * weight * exact) / exact, np.round(p * (1 - p) * weight * exact) / exact
+
+
+def histogram(block: Plain, cells: np.ndarray, name: str, fit: Plain, rounds: int) -> np.ndarray:
+    """Sums of slope and curvature by open node, input and bin; ``cells`` numbers input and bin."""
+    rows, slope, curve = slopes(block, name, fit, rounds)
+    place = np.full(len(fit.tree.left), -1)
+    place[fit.open] = np.arange(len(fit.open))
+    place = place[leaf_of(fit.tree, block.bins, fit.limit)[rows]]
+    if (place < 0).any():
+        inside = np.flatnonzero(place >= 0)
+        rows, place, slope, curve = rows[inside], place[inside], slope[inside], curve[inside]
+    inputs, most = block.bins.shape[1], fit.settings.max_bins
+    cell = cells[rows] + (place * (inputs * most))[:, None]
+    sums = [np.bincount(cell.ravel(), np.repeat(v, inputs), len(fit.open) * inputs * most) for v in (slope, curve)]
+    return np.stack(sums).reshape(2, len(fit.open), inputs, most)
+
+
+def best_splits(sums: np.ndarray, fit: Plain, rounds: int) -> np.ndarray:
+    """The split with the highest gain of every node, among the inputs drawn for this tree."""
+    inputs = sums.shape[2]
+    drawn = np.random.default_rng([fit.settings.seed, rounds]).permutation(inputs)
+    columns = np.sort(drawn[:max(1, round(fit.settings.column_share * inputs))])
+    left = np.cumsum(sums[:, :, columns], axis=3)
+    whole = left[:, :, :, -1:]
+    right = whole - left
+    worth = [s[0] ** 2 / (s[1] + PENALTY) for s in (left, right, whole)]
+    least = fit.settings.min_child_weight
+    gain = np.where((left[1] >= least) & (right[1] >= least), worth[0] + worth[1] - worth[2], 0)
+    flat = gain.reshape(len(gain), -1).argmax(axis=1)
+    node = np.arange(len(gain))
+    column, limit = np.divmod(flat, gain.shape[2])
+    return np.stack([gain[node, column, limit], columns[column], limit, *left[:, node, column, limit],
+                     *right[:, node, column, limit]], axis=1)
+
+
+def checked_loss(block: Plain, name: str, balance: float) -> float:
+    """Log loss of the validation rows, fraud rows weighted so that both classes count alike."""
+    margin, label = block.margins[name][block.checked], block.label[block.checked]
+    return float((np.logaddexp(0, np.where(label == 1, -margin, margin)) * np.where(label == 1, balance, 1.0)).sum())
+
+
+def to_blocks(rows: DataFrame, sizes: list[int], edges: list[list[np.ndarray]]) -> "RDD":
+    """One block per partition. Every data set gets as many as its row count asks for."""
+    counts = [size // BLOCK_ROWS + 1 for size in sizes]
+    first = np.concatenate([[0], np.cumsum(counts)]).tolist()
+    slot = F.element_at(F.array(*map(F.lit, first)), F.col("data") + 1) + F.pmod(
+        "key", F.element_at(F.array(*map(F.lit, counts)), F.col("data") + 1))
+    shared = rows.sparkSession.sparkContext.broadcast(edges)
+
+    def pack(table: pa.Table) -> pa.Table:
+        data = table.column("data")[0].as_py()
+        x = np.array(table.column("inputs").combine_chunks().flatten()).reshape(table.num_rows, -1)
+        bins = np.stack([np.searchsorted(e, x[:, k]) for k, e in enumerate(shared.value[data])], axis=1)
+        columns = [bins.astype(np.uint8), *(np.array(table.column(c)) for c in ("label", "checked", "key"))]
+        return pa.table({"slot": table.column("slot")[:1], "data": table.column("data")[:1],
+                         **{f"c{k}": pa.array([np.ascontiguousarray(c).tobytes()]) for k, c in enumerate(columns)}})
 
-    Rows are laid out by id first, because row sampling depends on the layout: the same
-    rows and seed give the same trees, another seed gives others.
-    Fraud rows carry weight legitimate/fraud of the train rows, so an unbalanced
-    train set still counts both classes equally.
+    packed = rows.withColumn("slot", slot.cast("int")).groupBy("slot").applyInArrow(
+        pack, "slot int, data int, c0 binary, c1 binary, c2 binary, c3 binary")
+
+    def unpack(row) -> Plain:
+        label, checked, key = (np.frombuffer(row[k], t) for k, t in (("c1", np.int32), ("c2", bool), ("c3", np.uint64)))
+        return make_block(row["data"], np.frombuffer(row["c0"], np.uint8).reshape(len(label), -1), label, checked, key, {})
+
+    return packed.rdd.map(lambda r: (r["slot"], unpack(r))).partitionBy(first[-1], int).values()
+
+
+def deal_out_fits(blocks: "RDD", growing: dict[str, Growing], apart: bool = False) -> "RDD":
+    """Give every block the fits of its data set; with ``apart``, a copy to each of them."""
+    data_of = {name: fit.data for name, fit in growing.items()}
+    copies = max(Counter(data_of.values()).values()) if apart else 1
+
+    def dealt(part: int, held: Iterator[Plain]) -> Iterator[tuple[int, Plain]]:
+        for b in held:
+            own = [n for n, data in data_of.items() if data == b.data]
+            for k in range(min(copies, len(own))):
+                yield part * copies + k, make_block(b.data, b.bins, b.label, b.checked, b.key,
+                                                    {n: np.zeros(len(b.label)) for n in own[k::copies]})
+
+    return blocks.mapPartitionsWithIndex(dealt).partitionBy(blocks.getNumPartitions() * copies, int).values()
+
+
+def bin_edges(rows: DataFrame, sizes: list[int], most: int) -> list[list[np.ndarray]]:
+    """Per data set and input, the largest value of every bin but the last, from sampled rows."""
+    share = F.element_at(F.array(*[F.lit(min(1.0, EDGE_ROWS / max(1, n))) for n in sizes]), F.col("data") + 1)
+    sample = rows.where(~F.col("checked") & (F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < share * (1 << 20)))
+    found: list[list] = [[] for _ in sizes]
+    for data, inputs in sample.select("data", "inputs").toLocalIterator():
+        found[data].append(inputs)
+    edges = []
+    for values in found:
+        x = np.sort(np.array(values, float), axis=0)
+        at = (np.arange(1, most) * len(x)) // most
+        edges.append([np.unique(column[at]) for column in x.T])
+    return edges
+
+
+def fit_all(rows: DataFrame, fits: dict[str, tuple[str, GBTSettings]]) -> dict[str, Model]:
+    """Fit many models side by side: each name stands for (data set, settings).
+
+    ``rows`` holds (data, split, label, inputs); the splits ``train`` and ``validation`` are
+    used. Fraud rows weigh legitimate/fraud of the train rows, so both classes count alike. Without
+    validation rows a fit takes all its rounds; without train rows of both classes it has no trees
+    and scores 0.5. All fits must use the same number of bins.
+    """
+    spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    names = sorted({data for data, _ in fits.values()})
+    most = next(iter(fits.values()))[1].max_bins
+    rows = rows.where(F.col("split").isin("train", "validation") & F.col("data").isin(names))
+    counts = {(r["data"], r["split"], r["label"]): r["count"] for r in rows.groupBy("data", "split", "label").count().collect()}
+    sizes = [sum(n for (data, _, _), n in counts.items() if data == name) for name in names]
+    rows = rows.select((F.array_position(F.array(*map(F.lit, names)), F.col("data")) - 1).cast("int").alias("data"),
+                       F.col("label").cast("int").alias("label"), (F.col("split") == "validation").alias("checked"),
+                       F.xxhash64("inputs", "label").alias("key"), "inputs")
+    growing, done, balance = {}, {}, {}
+    for name, (data, settings) in fits.items():
+        (fraud, legitimate), (seen, unseen) = ([counts.get((data, split, y), 0) for y in (1, 0)]
+                                               for split in ("train", "validation"))
+        if fraud and legitimate:
+            growing[name] = Growing(names.index(data), settings, legitimate / fraud, Model([], []))
+            if seen + unseen:
+                balance[name] = unseen / seen if seen else 1.0
+        else:
+            done[name] = Model([], [])
+    if not growing:
+        return done
+    edges = bin_edges(rows, sizes, most)
+    blocks = to_blocks(rows, sizes, edges)
+    if blocks.getNumPartitions() == len(names):
+        found = deal_out_fits(blocks, growing, apart=True).flatMap(
+            lambda block: [(n, grow_in_task(block, n, growing[n], balance.get(n))) for n in block.margins]).collect()
+    else:
+        found = grow_level_by_level(deal_out_fits(blocks, growing), growing, balance)
+    return done | {name: with_thresholds(model, edges[growing[name].data]) for name, model in found}
+
+
+def with_thresholds(model: Model, edges: list[np.ndarray]) -> Model:
+    """Turn the bins that trees split at into values of the inputs."""
+    for tree in model.trees:
+        inner = np.flatnonzero(tree.feature >= 0)
+        tree.threshold[inner] = [edges[f][int(limit)] for f, limit in zip(tree.feature[inner], tree.threshold[inner])]
+    return model
+
+
+def grow_in_task(block: Plain, name: str, fit: Growing, balance: float | None) -> Model:
+    """A whole fit on a data set that is one block.
+
+    Of two new nodes only the smaller is added up; the other is what remains of the node above.
     """
-    rows = prepared.where(F.col("split").isin("train", "validation") if use_validation
-                          else F.col("split") == "train")
-    counts = {r["label"]: r["count"] for r in rows.where(F.col("split") == "train")
-              .groupBy("label").count().collect()}
-    pos_weight = (counts.get(0, 0) / counts[1]) if counts.get(1) else 1.0
-    placed = rows.repartition("TransactionID").sortWithinPartitions("TransactionID", "label", "inputs")
-    data = placed.select(
-        array_to_vector("inputs").alias("features"), F.col("label").cast("double").alias("label"),
-        F.when(F.col("label") == 1, F.lit(float(pos_weight))).otherwise(F.lit(1.0)).alias("weight"),
-        (F.col("split") == "validation").alias("is_validation"))
-    learner = GBTClassifier(
-        featuresCol="features", labelCol="label", weightCol="weight",
-        maxIter=settings.max_iter, maxDepth=settings.max_depth, stepSize=settings.step_size,
-        subsamplingRate=settings.subsampling_rate,
-        featureSubsetStrategy=settings.feature_subset,
-        minInstancesPerNode=settings.min_instances_per_node, maxBins=settings.max_bins,
-        seed=settings.seed, validationTol=settings.validation_tol)
-    if use_validation:
-        learner = learner.setValidationIndicatorCol("is_validation")
-    return learner.fit(data)
-
-
-def score(model: GBTClassificationModel, rows: DataFrame, inputs_col: str = "inputs") -> DataFrame:
+    cells = block.bins + np.arange(block.bins.shape[1]) * fit.settings.max_bins
+    while True:
+        if balance is not None:
+            fit.losses.append(checked_loss(block, name, balance))
+        if fit.ended():
+            return fit.model
+        rounds = len(fit.model.trees)
+        fit.start_tree()
+        sums = histogram(block, cells, name, fit, rounds)
+        while len(fit.open):
+            split = fit.split(best_splits(sums, fit, rounds))
+            if len(fit.open):
+                opened, above = fit.open, sums[:, split]
+                cover = fit.tree.cover[opened].reshape(-1, 2)
+                side = (cover[:, 1] < cover[:, 0]).astype(int)
+                fit.open = opened.reshape(-1, 2)[np.arange(len(side)), side]
+                small = histogram(block, cells, name, fit, rounds)
+                sums = np.repeat(above, 2, axis=1)
+                own, other = 2 * np.arange(len(side)) + side, 2 * np.arange(len(side)) + 1 - side
+                sums[:, own], sums[:, other] = small, above - small
+                fit.open = opened
+        block.margins[name] += fit.tree.value[leaf_of(fit.tree, block.bins, fit.limit)]
+        fit.keep_tree()
+
+
+def grow_level_by_level(state: "RDD", growing: dict[str, Growing], balance: dict[str, float]) -> list[tuple[str, Model]]:
+    """All fits on data sets of many blocks, one job for the next level of every fit."""
+    state, growing = state.persist(), dict(growing)
+    most = next(iter(growing.values())).settings.max_bins
+    done, before, rounds = [], None, 0
+    while growing:
+        for fit in growing.values():
+            fit.start_tree()
+        while any(len(f.open) for f in growing.values()):
+            root = all(len(f.tree.left) == 1 for f in growing.values())
+            work = {n: f.plain() for n, f in growing.items() if len(f.open)}
+
+            def level(blocks: Iterator[Plain], work=work, rounds=rounds, root=root):
+                for block in blocks:
+                    cells = block.bins + np.arange(block.bins.shape[1]) * most
+                    for name in block.margins.keys() & work.keys():
+                        loss = checked_loss(block, name, balance[name]) if root and name in balance else 0.0
+                        yield name, (histogram(block, cells, name, work[name], rounds), loss)
+
+            sums = state.mapPartitions(level).reduceByKey(lambda a, b: (a[0] + b[0], a[1] + b[1]),
+                                                          min(len(work), state.getNumPartitions()))
+            for name, (found, loss) in sums.map(lambda r, work=work, rounds=rounds: (
+                    r[0], (best_splits(r[1][0], work[r[0]], rounds), r[1][1]))).collect():
+                if root and name in balance:
+                    growing[name].losses.append(loss)
+                growing[name].split(found)
+            if root:
+                if before is not None:
+                    before.unpersist()
+                for name in [n for n, f in growing.items() if f.ended()]:
+                    done.append((name, growing.pop(name).model))
+        grown = {n: f.plain() for n, f in growing.items()}
+        for fit in growing.values():
+            fit.keep_tree()
+        rounds += 1
+
+        def add_tree(block: Plain, grown=grown) -> Plain:
+            margins = {n: block.margins[n] + grown[n].tree.value[leaf_of(grown[n].tree, block.bins, grown[n].limit)]
+                       for n in block.margins.keys() & grown.keys()}
+            return make_block(block.data, block.bins, block.label, block.checked, block.key, margins)
+
+        before, state = state, state.map(add_tree).persist()
+        if rounds % CHECKPOINT_ROUNDS == 0:
+            state.checkpoint()
+    for held in (before, state):
+        held.unpersist()
+    return done
+
+
+def fit(prepared: DataFrame, settings: GBTSettings) -> Model:
+    """Fit one model on the train rows, ended by the validation rows."""
+    return fit_all(prepared.withColumn("data", F.lit("all")), {"model": ("all", settings)})["model"]
+
+
+def score(model: Model, rows: DataFrame, inputs_col: str = "inputs") -> DataFrame:
     """Adds ``score``: the fraud probability of each row (row-local; no shuffle)."""
-    scored = model.transform(rows.withColumn("features", array_to_vector(inputs_col)))
-    return scored.withColumn("score", vector_to_array("probability")[1]).drop(
-        "features", "rawPrediction", "probability", "prediction")
+    @F.pandas_udf("double")
+    def probability(x: pd.Series) -> pd.Series:
+        return pd.Series(model.probability(np.vstack(x.to_numpy())) if len(x) else [], dtype=float)
+
+    return rows.withColumn("score", probability(F.col(inputs_col)))
+
+
+def score_all(models: dict[str, tuple[str, Model]], rows: DataFrame) -> DataFrame:
+    """(fit, split, label, score) of every row of (data, split, label, inputs) under every model
+    of its data set, in one pass."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for data, some in batch.groupby("data"):
+                x = np.vstack(some["inputs"].to_numpy())
+                for name, (own, model) in models.items():
+                    if own == data:
+                        yield pd.DataFrame({"fit": name, "split": some["split"], "label": some["label"],
+                                            "score": model.probability(x)})
+
+    return rows.select("data", "split", F.col("label").cast("int").alias("label"), "inputs").mapInPandas(
+        run, "fit string, split string, label int, score double")
 
 
-def save(spark: SparkSession, model: GBTClassificationModel, manifest: Manifest, path: str) -> None:
-    model.write().overwrite().save(f"{path}/model")
+def save(spark: SparkSession, model: Model, manifest: Manifest, path: str) -> None:
+    """Store model and manifest; the manifest is written last and marks the model complete."""
+    nodes = [(k, n, *(int(v[n]) for v in (t.left, t.right, t.feature)),
+              *(float(v[n]) for v in (t.threshold, t.value, t.cover, gain)))
+             for k, (t, gain) in enumerate(zip(model.trees, model.gains)) for n in range(len(t.left))]
+    spark.createDataFrame(nodes, NODE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/model")
     spark.createDataFrame([(manifest.to_json(),)], "value string").coalesce(1) \
         .write.mode("overwrite").text(f"{path}/manifest")
 
@@ -97,6 +451,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/manifest/_SUCCESS")
 
 
-def load(spark: SparkSession, path: str) -> tuple[GBTClassificationModel, Manifest]:
+def load(spark: SparkSession, path: str) -> tuple[Model, Manifest]:
     text = spark.read.text(f"{path}/manifest").first()["value"]
-    return GBTClassificationModel.load(f"{path}/model"), Manifest.from_json(text)
+    nodes = spark.read.schema(NODE_SCHEMA).parquet(f"{path}/model").toPandas().sort_values(["tree", "node"])
+    trees = [Tree(*(t[c].to_numpy() for c in ("left", "right", "feature", "threshold", "value", "cover")))
+             for _, t in nodes.groupby("tree")]
+    return Model(trees, [t["gain"].to_numpy() for _, t in nodes.groupby("tree")]), Manifest.from_json(text)

@@ -1,14 +1,13 @@
-"""Path-dependent tree SHAP values (Lundberg et al., 2020) for MLlib boosted trees.
+"""Path-dependent tree SHAP values (Lundberg et al., 2020) for boosted trees.
 
 The recursion over a tree visits the same nodes in the same order for every
 row; only the fractions of the row's own path differ. So the algorithm runs
 once per tree over a whole Arrow batch, with the per-row quantities held in
-NumPy vectors, inside ``mapInPandas``. The tree arrays are read from the saved
-model; their size is bounded by rounds x 2^(depth+1) nodes, independent of data.
+NumPy vectors, inside ``mapInPandas``. The size of the tree arrays is bounded by
+rounds x 2^(depth+1) nodes, independent of data.
 
-Contributions are to the raw margin in log-odds: MLlib's probability is
-sigmoid(2 * sum(weight * tree)), so every leaf value is scaled by 2 * weight.
-For each row the contributions plus the bias add up to log(p / (1 - p)).
+Contributions are in log-odds: for each row they and the bias add up to
+log(p / (1 - p)).
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,46 +26,10 @@ class Tree:
     right: np.ndarray
     feature: np.ndarray    # split feature or -1 at leaves
     threshold: np.ndarray  # go left when x <= threshold
-    value: np.ndarray      # leaf value, already scaled to log-odds
+    value: np.ndarray      # leaf value in log-odds
     cover: np.ndarray      # training weight reaching the node
 
 
-def read_trees(spark: SparkSession, model_path: str) -> list[Tree]:
-    """Tree arrays of a saved MLlib GBT model (the model folder, not its parent)."""
-    meta = spark.read.parquet(f"{model_path}/treesMetadata")
-    # Saved as (tree id, metadata, weight); older writers name the columns.
-    tid, weight = ("treeID", "weights") if "treeID" in meta.columns else ("_1", "_3")
-    weights = {r[0]: r[1] for r in meta.select(tid, weight).collect()}
-    nodes = spark.read.parquet(f"{model_path}/data").select(
-        "treeID", F.col("nodeData.id").alias("id"), F.col("nodeData.prediction").alias("prediction"),
-        F.col("nodeData.impurityStats").alias("stats"), F.col("nodeData.leftChild").alias("left"),
-        F.col("nodeData.rightChild").alias("right"),
-        F.col("nodeData.split.featureIndex").alias("feature"),
-        F.col("nodeData.split.leftCategoriesOrThreshold").alias("thr")).toPandas()
-    trees = []
-    for tree_id, grp in nodes.groupby("treeID"):
-        grp = grp.sort_values("id")
-        n = int(grp["id"].max()) + 1
-        left = np.full(n, -1)
-        right = np.full(n, -1)
-        feature = np.full(n, -1)
-        threshold = np.zeros(n)
-        value = np.zeros(n)
-        cover = np.zeros(n)
-        scale = 2.0 * float(weights[tree_id])
-        for r in grp.itertuples():
-            i = int(r.id)
-            is_leaf = int(r.left) < 0
-            left[i] = int(r.left)
-            right[i] = int(r.right)
-            feature[i] = -1 if is_leaf else int(r.feature)
-            threshold[i] = 0.0 if is_leaf else float(r.thr[0])
-            value[i] = float(r.prediction) * scale
-            cover[i] = float(r.stats[0]) if r.stats is not None and len(r.stats) else 1.0
-        trees.append(Tree(left, right, feature, threshold, value, cover))
-    return trees
-
-
 def expected_value(tree: Tree, root: int = 0) -> float:
     """Cover-weighted mean leaf value: the tree's output with no feature known."""
     def walk(i):

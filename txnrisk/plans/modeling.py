@@ -50,8 +50,7 @@ def train(spark: SparkSession, data_dir: str, settings: gbt.GBTSettings = DEFAUL
     path = model_path(spark, data_dir, settings, strategy)
     if gbt.exists(spark, path) and not force:
         model, manifest = gbt.load(spark, path)
-        test, _ = _scored_test_rows(spark, data_dir, model, manifest)
-        return model, manifest, test
+        return model, manifest, scored_rows(spark, data_dir, model, manifest)
     prepared, imputation = prepare_rows(spark, data_dir, strategy, settings.seed)
     prepared = prepared.checkpoint()
     model = gbt.fit(prepared, settings)
@@ -62,8 +61,8 @@ def train(spark: SparkSession, data_dir: str, settings: gbt.GBTSettings = DEFAUL
     manifest = gbt.Manifest(
         inputs=list(imputation.inputs), medians=list(imputation.medians), threshold=threshold,
         model_version=f"{MODEL_NAME}-{path.rsplit('-', 1)[-1][:8]}",
-        settings=vars(settings) if hasattr(settings, "__dict__") else {},
-        metrics={"auc_roc": auc, "trees": float(model.getNumTrees)})
+        settings=dict(vars(settings)),
+        metrics={"auc_roc": auc, "trees": float(len(model.trees))})
     gbt.save(spark, model, manifest, path)
     _record_run(spark, manifest, strategy)
     return model, manifest, test
@@ -110,19 +109,19 @@ def score_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test payments with label, inputs and score under the stored model."""
+    """Test payments with label, inputs and score under the stored model, and its manifest."""
     model, manifest, _ = load_or_train(spark, data_dir)
-    return _scored_test_rows(spark, data_dir, model, manifest)
+    return scored_rows(spark, data_dir, model, manifest), manifest
 
 
-def _scored_test_rows(spark: SparkSession, data_dir: str, model, manifest: gbt.Manifest):
-    """Test rows are never resampled, so they come straight from the split table,
-    imputed with the medians stored in the manifest."""
-    test = split_features(spark, data_dir, manifest.settings.get("seed", 42)
-                          if manifest.settings else 42).where(F.col("split") == "test")
-    rows = _imputation(manifest).fill(test).select(
+def scored_rows(spark: SparkSession, data_dir: str, model: gbt.Model, manifest: gbt.Manifest,
+                split: str = "test") -> DataFrame:
+    """Scored test or validation rows. They are never resampled, so they come straight from the
+    split table, imputed with the medians stored in the manifest."""
+    table = split_features(spark, data_dir, manifest.settings["seed"]).where(F.col("split") == split)
+    rows = _imputation(manifest).fill(table).select(
         "TransactionID", F.col("isFraud").cast("int").alias("label"), "inputs")
-    return gbt.score(model, rows), manifest
+    return gbt.score(model, rows)
 
 
 def export_test_predictions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -142,8 +141,7 @@ def export_test_predictions(spark: SparkSession, data_dir: str, path: str | None
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gain share of every model input over all trees, highest first."""
     model, manifest, _ = load_or_train(spark, data_dir)
-    imp = model.featureImportances.toArray()
-    rows = [(name, float(imp[i]) if i < len(imp) else 0.0) for i, name in enumerate(manifest.inputs)]
+    rows = list(zip(manifest.inputs, model.importances(len(manifest.inputs)).tolist()))
     df = spark.createDataFrame(rows, "feature string, importance double")
     # One row per model input: ranking the whole table is a small sort.
     order = Window.orderBy(F.col("importance").desc(), F.col("feature"))
@@ -155,10 +153,9 @@ def tree_depth(manifest: gbt.Manifest) -> int:
 
 
 def _shap(spark: SparkSession, data_dir: str) -> tuple[DataFrame, gbt.Manifest, DataFrame]:
-    scored, manifest = test_scores(spark, data_dir)
-    _, _, path = load_or_train(spark, data_dir)
-    trees = treeshap.read_trees(spark, f"{path}/model")
-    contrib = treeshap.shap_long(scored, trees, list(manifest.inputs), tree_depth(manifest))
+    model, manifest, _ = load_or_train(spark, data_dir)
+    scored = scored_rows(spark, data_dir, model, manifest)
+    contrib = treeshap.shap_long(scored, model.trees, list(manifest.inputs), tree_depth(manifest))
     return contrib, manifest, scored
 
 
@@ -185,10 +182,9 @@ def leading_reasons(inputs: Column, contributions: Column, names: list[str], k:
 
 def top_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five inputs that moved each test payment's score most, with a sentence each."""
-    scored, manifest = test_scores(spark, data_dir)
-    _, _, path = load_or_train(spark, data_dir)
-    explained = scored.withColumn("shap", treeshap.shap_array(
-        F.col("inputs"), treeshap.read_trees(spark, f"{path}/model"), tree_depth(manifest)))
+    model, manifest, _ = load_or_train(spark, data_dir)
+    scored = scored_rows(spark, data_dir, model, manifest)
+    explained = scored.withColumn("shap", treeshap.shap_array(F.col("inputs"), model.trees, tree_depth(manifest)))
     reasons = leading_reasons(F.col("inputs"), F.col("shap"), list(manifest.inputs))
     return explained.select("TransactionID", F.inline(reasons))
 
