@@ -147,15 +147,16 @@ def predict_languages(docs: DataFrame, filters: Filters) -> DataFrame:
     that is null or has no letter, and for all texts if no language was learnt. Equal shares give
     the first language in order. Every input row gives one row, whatever its id.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(filters)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(filters))
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array([*shared.value.languages, UNKNOWN], object)
+        known = Filters(**shared.value)
+        names = np.array([*known.languages, UNKNOWN], object)
         for batch, texts in text_groups(batches, 1):
             best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
             if len(names) > 1:
-                share, lettered = shares(texts, shared.value)
+                share, lettered = shares(texts, known)
                 best = np.where(lettered, share.argmax(axis=1), best)
                 score = np.where(lettered, share.max(axis=1) / np.maximum(share.sum(axis=1), 1e-12), 0)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names[best], pa.string()), pa.array(score)],
