@@ -124,8 +124,9 @@ def smote_then_undersample(df: DataFrame, *, id_col: str, label: str, vec_col: s
     """Synthetic minority rows up to half the majority, then majority rows down to one to one."""
     over = smote(df, id_col=id_col, label=label, vec_col=vec_col, ratio=0.5, k=k, seed=seed,
                  minority=minority, majority=majority)
-    n_minor = over.where(F.col(label) == minority).count()
-    major = over.where(F.col(label) == majority)
-    kept = seeded_rank(major, [], id_col, seed).where(F.col("_rank") < n_minor) \
-        .drop("_rank", "_rank_n")
+    # How many minority rows there will be follows from the counts, without computing them.
+    counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
+    n_minor = counts.get(minority, 0) and max(counts[minority], math.floor(0.5 * counts.get(majority, 0)))
+    kept = seeded_rank(df.where(F.col(label) == majority), [], id_col, seed).where(F.col("_rank") < n_minor) \
+        .drop("_rank", "_rank_n").withColumn("is_synthetic", F.lit(False))
     return over.where(F.col(label) == minority).unionByName(kept)

@@ -23,14 +23,15 @@ MODEL_NAME = "fraud-gbt"
 DEFAULT_SETTINGS = gbt.GBTSettings()
 
 
-def _fingerprint(data_dir: str, *parts) -> str:
+def fingerprint(data_dir: str, *parts) -> str:
+    """A key for what is derived from the payment tables with some settings."""
     return tables.fingerprint(data_dir, ("payments", "payment_identity"), *parts)
 
 
 def model_path(spark: SparkSession, data_dir: str, settings: gbt.GBTSettings = DEFAULT_SETTINGS,
                strategy: str = "combined") -> str:
     ensure_checkpoint_dir(spark)
-    return storage_path(spark, "models", f"{MODEL_NAME}-{_fingerprint(data_dir, settings, strategy)}")
+    return storage_path(spark, "models", f"{MODEL_NAME}-{fingerprint(data_dir, settings, strategy)}")
 
 
 def _validation_threshold(scored_validation: DataFrame) -> float:
@@ -64,11 +65,11 @@ def train(spark: SparkSession, data_dir: str, settings: gbt.GBTSettings = DEFAUL
         settings=dict(vars(settings)),
         metrics={"auc_roc": auc, "trees": float(len(model.trees))})
     gbt.save(spark, model, manifest, path)
-    _record_run(spark, manifest, strategy)
+    record_run(spark, manifest, strategy)
     return model, manifest, test
 
 
-def _record_run(spark: SparkSession, manifest: gbt.Manifest, strategy: str) -> None:
+def record_run(spark: SparkSession, manifest: gbt.Manifest, strategy: str) -> None:
     """Append the run's parameters and metrics to the run history under the checkpoint folder."""
     params = {k: str(v) for k, v in manifest.settings.items()}
     params["strategy"] = strategy
@@ -97,14 +98,14 @@ def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return test.select("TransactionID", "label", "score")
 
 
-def _imputation(manifest: gbt.Manifest) -> Imputation:
+def imputation_of(manifest: gbt.Manifest) -> Imputation:
     return Imputation(tuple(manifest.inputs), tuple(manifest.medians))
 
 
 def score_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud probability of every payment from the stored model (inputs aligned and imputed)."""
     model, manifest, _ = load_or_train(spark, data_dir)
-    rows = _imputation(manifest).fill(build_card_features(spark, data_dir))
+    rows = imputation_of(manifest).fill(build_card_features(spark, data_dir))
     return gbt.score(model, rows.select("TransactionID", "inputs")).select("TransactionID", "score")
 
 
@@ -119,7 +120,7 @@ def scored_rows(spark: SparkSession, data_dir: str, model: gbt.Model, manifest:
     """Scored test or validation rows. They are never resampled, so they come straight from the
     split table, imputed with the medians stored in the manifest."""
     table = split_features(spark, data_dir, manifest.settings["seed"]).where(F.col("split") == split)
-    rows = _imputation(manifest).fill(table).select(
+    rows = imputation_of(manifest).fill(table).select(
         "TransactionID", F.col("isFraud").cast("int").alias("label"), "inputs")
     return gbt.score(model, rows)
 
@@ -307,7 +308,7 @@ def score_requests_table(spark: SparkSession, data_dir: str, requests: DataFrame
     """Score request rows on a card with no history with the stored model."""
     model, manifest, _ = load_or_train(spark, data_dir)
     feats = _as_model_rows(new_card_features(requests, device_rate_map(spark, data_dir)))
-    rows = _imputation(manifest).fill(feats)
+    rows = imputation_of(manifest).fill(feats)
     scored = gbt.score(model, rows).drop("inputs")
     return scored.withColumn("_threshold", F.lit(float(manifest.threshold)))
 
