@@ -18,6 +18,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_source(data_dir: str, name: str) -> str:
+    """A table's path for a stream; as a pattern, it may be one file or a folder of files."""
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def input_files(spark: SparkSession, path: str) -> list[str]:
     """Path, length and modification time of every file below a path, on any filesystem."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
