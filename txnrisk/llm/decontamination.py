@@ -26,6 +26,7 @@ LEAST_COSINE = 0.25
 LEAST_COMMON = 0.75   # share of the item's words in the common subsequence
 LEAST_ANSWER = 0.5    # share of the item's rarest words that must be present; replaced words are rare too
 MOST_ITEM_BYTES = 256 << 20
+ITEMS_AT_ONCE = 1024  # items compared with a group of texts at a time
 
 
 def read_items(benchmark: DataFrame) -> tuple[list, list[np.ndarray], np.ndarray]:
@@ -159,7 +160,13 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         else np.zeros((0, vectors.shape[1]), np.float32)
     queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)
     rarest = [set((t[np.argsort(-idf[t - 1], kind="stable")[:-(-len(t) // 4)]]).tolist()) for t in items]
-    shared = docs.sparkSession.sparkContext.broadcast((items, rarest, weighted, queries, part_start))
+    # Items by their rare words: those of word w are rare_item[rare_first[w]:rare_first[w + 1]].
+    rare = np.array(sorted((w - 1, k) for k, own in enumerate(rarest) for w in own), np.int64).reshape(-1, 2)
+    rare_first, rare_item = np.searchsorted(rare[:, 0], np.arange(len(vocabulary) + 1)), rare[:, 1]
+    reach = np.array([-(-len(t) // STEP) for t in items], np.int64)
+    needed = LEAST_ANSWER * np.array(list(map(len, rarest)))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (items, rarest, weighted, queries, np.append(part_start, len(queries)), rare_first, rare_item, reach, needed))
 
     def check(item: np.ndarray, rare: set[int], words: np.ndarray, start: int) -> tuple[float, float]:
         reach, best = len(item) + len(item) // 2 + 2, (0.0, 0.0)
@@ -175,7 +182,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return best
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, rarest, weighted, queries, part_start = shared.value
+        items, rarest, weighted, queries, part_start, rare_first, rare_item, reach, needed = shared.value
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
@@ -190,20 +197,33 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 same = np.append(doc[1:] == doc[:-1], False)
                 passage[same] += place[1:][same]
                 passage /= np.maximum(np.linalg.norm(passage, axis=1, keepdims=True), 1e-9)
+                # Every occurrence of a rare word, once for each item it belongs to.
+                times = rare_first[words + 1] - rare_first[words]
+                nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                rare_step, rare_of = np.repeat(step, times), rare_item[np.repeat(rare_first[words], times) + nth]
                 found: dict[tuple[int, int], tuple[float, float, float]] = {}
-                for low in range(0, len(passage), 4096):
-                    cosine = passage[low:low + 4096] @ queries.T
-                    if len(part_start) < len(queries):
-                        cosine = np.maximum.reduceat(cosine, part_start, axis=1)
-                    for row, item in zip(*np.nonzero(cosine >= LEAST_COSINE)):
-                        d = int(doc[low + row])
-                        if found.get((d, item), (0.0,))[0] == 1.0:
+                for low in range(0, len(items), ITEMS_AT_ONCE):
+                    high = min(low + ITEMS_AT_ONCE, len(items))
+                    own = (rare_of >= low) & (rare_of < high)
+                    seen = np.bincount(rare_step[own] * (high - low) + rare_of[own] - low, minlength=len(doc) * (high - low))
+                    seen = np.concatenate([np.zeros((1, high - low), np.int64), np.cumsum(seen.reshape(len(doc), -1), axis=0)])
+                    close = passage @ queries[part_start[low]:part_start[high]].T
+                    if part_start[high] - part_start[low] > high - low:
+                        close = np.maximum.reduceat(close, part_start[low:high] - part_start[low], axis=1)
+                    row, item = np.nonzero(close >= LEAST_COSINE)
+                    cosine, item = close[row, item], item + low
+                    # Texts without enough of an item's rare words nearby can't hold it.
+                    begin = np.maximum(first[doc[row]], row - reach[item])
+                    end = np.minimum(first[doc[row] + 1], row + PASSAGE + reach[item])
+                    likely = np.flatnonzero(seen[end, item - low] - seen[begin, item - low] >= needed[item])
+                    for k in likely.tolist():
+                        d, i = int(doc[row[k]]), int(item[k])
+                        if found.get((d, i), (0.0,))[0] == 1.0:
                             continue
-                        common, answer = check(items[item], rarest[item], np.frombuffer(terms[d], np.int32),
-                                               int(low + row - first[d]) * STEP)
+                        common, answer = check(items[i], rarest[i], np.frombuffer(terms[d], np.int32),
+                                               int(row[k] - first[d]) * STEP)
                         if common >= LEAST_COMMON:
-                            found[d, item] = max(found.get((d, item), (0.0, 0.0, 0.0)),
-                                                 (common, answer, float(cosine[row, item])))
+                            found[d, i] = max(found.get((d, i), (0.0, 0.0, 0.0)), (common, answer, float(cosine[k])))
                 keys = list(found)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array([k[0] for k in keys], pa.int64())),
