@@ -25,7 +25,7 @@ from txnrisk.llm.common import worker_store
 
 # ASCII punctuation: neither letter, digit nor white space.
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-MAX_REMEMBERED = 1_200_000
+MAX_REMEMBERED = 600_000
 
 
 def load_tokenizer(spec: str):
@@ -67,8 +67,8 @@ class ChunkEncoder:
     """Encodes texts chunk by chunk and remembers what each chunk gave.
 
     ``value`` turns a chunk's id buffer (little-endian unsigned 32-bit) into what is kept:
-    the bytes themselves, or their number of ids. Memory is bounded: the memory is emptied
-    when it holds ``MAX_REMEMBERED`` chunks.
+    the bytes themselves, or their number of ids. Memory is bounded: with ``MAX_REMEMBERED``
+    chunks it starts anew, and chunks of the memory before move over when they are met again.
     """
 
     def __init__(self, spec: str, value: Callable[[bytes], object], known: dict | None = None):
@@ -94,6 +94,7 @@ class ChunkEncoder:
         self.known = known or {}
         self.chunks: dict = dict(self.known)
         self.units: dict[str, object] = {}
+        self.older: tuple[dict, dict] = {}, {}
 
     def ids(self, text: str) -> bytes:
         return array("I", self.full.encode(text, add_special_tokens=False).ids).tobytes()
@@ -110,6 +111,7 @@ class ChunkEncoder:
     def encode(self, texts: Iterable[str]) -> list[list]:
         """Per text, the values of its chunks in order."""
         if len(self.chunks) > MAX_REMEMBERED:
+            self.older = self.chunks, self.units
             self.chunks, self.units = dict(self.known), {}
         recall = self.chunks.get
         out, unseen = [], set()
@@ -125,17 +127,23 @@ class ChunkEncoder:
             else:
                 out.append((None, values))
         if unseen:
-            self._learn(list(unseen))
+            before = self.older[0]
+            again = {c: before[c] for c in unseen if c in before}
+            self.chunks.update(again)
+            self._learn(list(unseen - again.keys()))
         look = self.chunks.__getitem__
         return [values if parts is None else list(map(look, parts)) for parts, values in out]
 
     def _learn(self, chunks: list) -> None:
         plans = [self._units(c) for c in chunks]
-        words, others = set(), set()
+        words, others, before = set(), set(), self.older[1]
         for plan in plans:
             for unit, is_word in plan:
                 if unit not in self.units:
-                    (words if is_word else others).add(unit)
+                    if unit in before:
+                        self.units[unit] = before[unit]
+                    else:
+                        (words if is_word else others).add(unit)
         self._merge(list(words))
         for unit in others:
             self.units[unit] = self.value(self.ids(unit))
