@@ -95,6 +95,17 @@ def test_repeated_strings_equal_brute_force(spark):
     assert removal(docs) == brute_removal(rows)
 
 
+def test_rows_without_an_id_of_their_own_are_documents_of_their_own(spark):
+    source = random.Random(8)
+    line, unlike = invented(source, 30), invented(source, 90)
+    rows = [(1, line + "a"), (2, "b" + line), (2, invented(source, 40)), (None, unlike), (None, "c" + line),
+            (None, invented(source, 50)), (3, "d" + line + "e"), (3, None), (3, "d" + line + "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = sorted((r["doc_id"] or 9, bytes(r["kept"]).decode()) for r in repeats.remove_repeats(docs).collect())
+    assert kept == sorted([(1, line + "a"), (2, "b"), (2, rows[2][1]), (9, unlike), (9, "c"), (9, rows[5][1]),
+                           (3, "de"), (3, ""), (3, "de" if len(line) + 2 < 50 else "")])
+
+
 def test_every_occurrence_goes_when_the_source_is_in_another_partition(spark):
     source = random.Random(4)
     line, between = invented(source, 60), invented(source, 200)

@@ -200,19 +200,29 @@ def repeated_windows(pieces: list[tuple[int, int, bytes]]) -> list[tuple[int, in
                     (start[ends] - start[fresh] + LENGTH).tolist())) if len(doc) else []
 
 
+def in_order(texts: DataFrame) -> DataFrame:
+    """Add ``doc``, a number of its own for every row, in the order of ids: the id itself where it is
+    unique, else the row's place in the sorted table, which is stored for that."""
+    ids = texts.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if ids[0] == ids[1]:
+        return texts.withColumn("doc", F.col("doc_id"))
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text").asc()]
+    return store(texts.repartitionByRange(*order).sortWithinPartitions(*order)
+                 .withColumn("doc", F.monotonically_increasing_id()), "ordered")
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept binary) for every row of (doc_id, text).
 
     A byte goes if a 50-byte string covering it also starts in a document with a smaller
     id. Strings are judged on the input and never cross documents. Copies inside one batch
     are settled there, so a passage that a large part of the corpus shares reaches its task
-    only once per batch. A null text counts as empty; rows with a null id count as one last
-    document; rows that repeat an id share their removed places.
+    only once per batch. A null text counts as empty. Rows without an id come last, and rows that
+    share an id, or have none, follow each other by a hash of their text, so of copies one stays whole.
     """
     spark = docs.sparkSession
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("doc"), "doc_id",
-                        F.coalesce("text", F.lit("")).alias("text"))
+    texts = in_order(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     binary, big = pa.binary(), pa.int64()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
