@@ -15,32 +15,56 @@ from txnrisk.llm import decontamination, packing, personal_data, quality_model,
 from txnrisk.llm.common import read_table, store, tokenizer_file
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number per row, and the name of that column, which no other has.
+
+    Stages decide by row, so documents that share an id, or have none, are told apart. The
+    numbers hold as long as ``docs`` reads stored files.
+    """
+    name = "row"
+    while name in docs.columns:
+        name = "_" + name
+    return docs.withColumn(name, F.monotonically_increasing_id()), name
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects. Null texts are judged as empty ones."""
     model = quality_model.train_quality(docs, queries.training_labels(spark, data_dir, "quality"))
-    return (quality_model.score_quality(docs, model)
-            .where(F.col("score") >= queries.GOOD_QUALITY).select(docs.columns))
+    whole = docs.select(F.struct("*").alias("doc"), "text")  # other columns may have any name
+    return (quality_model.score_quality(whole, model, ["doc"])
+            .where(F.col("score") >= queries.GOOD_QUALITY).select("doc.*"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    others = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first stored document of every near-duplicate group, whatever its id.
+
+    Empty and null texts are copies of each other.
+    """
+    rows, row = numbered(docs)
+    groups = simhash.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"))
+    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(row))
+    return rows.join(others, row, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item, exactly or reworded."""
-    leaks = decontamination.find_items(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that contain a benchmark item, exactly or reworded, whatever their id."""
+    rows, row = numbered(docs)
+    leaks = decontamination.find_items(rows.select(F.col(row).alias("doc_id"), "text"),
+                                       read_table(spark, data_dir, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by its kind in brackets and bring the length up to date."""
-    found = personal_data.find_personal_data(docs)
+    """Replace personal data by its kind in brackets and bring the length up to date.
+
+    Texts without any, null ones included, stay as they are.
+    """
+    found = personal_data.find_personal_data(docs.select(F.struct("*").alias("doc"), "text"))
     changed = F.when(F.size("pii") > 0, personal_data.redact(F.col("text"), F.col("pii"))).otherwise(F.col("text"))
-    return (found.withColumn("text", changed)
-            .withColumn("n_chars", F.when(F.size("pii") > 0, F.length("text").cast("long"))
-                        .otherwise(F.col("n_chars"))).select(docs.columns))
+    masked = found.select("doc", changed.alias("text"), (F.size("pii") > 0).alias("masked"))
+    new = {"text": F.col("text"), "n_chars": F.when(F.col("masked"), F.length("text").cast("long"))
+           .otherwise(F.col("doc.n_chars")) if "n_chars" in docs.columns else None}
+    return masked.select(*[(new[c] if c in new else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
