@@ -12,3 +12,8 @@ def reference_sql(name: str) -> str:
 def available() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
                   if p.name.endswith(".sql"))
+
+
+def event_sql(name: str) -> str:
+    """SQL over the parsed inbound messages, which it reads as ``parsed_events``."""
+    return f"WITH parsed_events AS ({reference_sql('parse_event_messages')})\nSELECT * FROM ({reference_sql(name)})"
