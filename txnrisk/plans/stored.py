@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.operators.narrowing import narrow_types
 from txnrisk.plans import decisions, events, feature_report, features, monitoring, preparation
 from txnrisk.session import ensure_utc, fresh_storage_path
+from txnrisk.sources import tables
 
 
 def keep(df: DataFrame, path: str) -> DataFrame:
@@ -70,6 +72,13 @@ def prepare_training_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep(prepared, f"{path}/rows")
 
 
+def narrow_payment_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the joined payment table in the smallest types; returns what that altered per column."""
+    narrow, report = narrow_types(tables.ingest_payments(spark, data_dir), keep=("TransactionID",))
+    narrow.write.parquet(fresh_storage_path(spark, "narrow-payments"))
+    return report
+
+
 def feature_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ranked feature report."""
     return keep(feature_report.feature_validation_report(spark, data_dir),
