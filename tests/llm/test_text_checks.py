@@ -36,7 +36,7 @@ def test_held_out_accuracy_and_odd_rows(spark, name, train, score, least):
 
 def test_automaton_finds_terms_within_one_edit():
     automaton = toxicity.TermAutomaton({"rotten": 1.0, "vile": 2.0}, frozenset({"gotten"}))
-    for word in ("rotten", "roten", "rottten", "rotken", "otten", "rottenn"):
+    for word in ("rotten", "roten", "rottten", "rotken", "otten", "rottenn", "rottne", "ortten"):
         assert automaton.match(word)[0] == "rotten"
     for word in ("gotten", "rot", "rooten1", "vil", "viles", "", "roentt"):
         assert automaton.match(word) is None
@@ -48,6 +48,33 @@ def test_quoted_terms_weigh_less():
     direct = toxicity.text_features("you are a rotten thing", automaton, {})
     quoted = toxicity.text_features('they said "rotten" and left', automaton, {})
     assert direct[0] > quoted[0] > 0
+    # Misspelt and swapped letters, made up for the test, count by their context too.
+    for word in ("roten", "rottne"):
+        abuse = toxicity.text_features(f"you are a {word} thing", automaton, {})
+        reported = toxicity.text_features(f'they said "{word}" and left', automaton, {})
+        assert direct[0] > abuse[0] > reported[0] > 0 and abuse[3] > reported[3] == 0
+
+
+def one_edit_apart(a: str, b: str) -> bool:
+    """Whether two words differ by one letter, or by two neighbours swapped."""
+    if len(a) > len(b):
+        a, b = b, a
+    if len(a) == len(b):
+        apart = [k for k in range(len(a)) if a[k] != b[k]]
+        return len(apart) == 1 or (len(apart) == 2 and apart[1] == apart[0] + 1
+                                   and a[apart[0]] == b[apart[1]] and a[apart[1]] == b[apart[0]])
+    return len(b) == len(a) + 1 and any(b[:k] + b[k + 1:] == a for k in range(len(b)))
+
+
+def test_automaton_equals_comparison_with_every_term():
+    pick = random.Random(5)
+    words = ["".join(pick.choices("abc", k=pick.randint(4, 7))) for _ in range(3000)]
+    terms = {w: float(k) for k, w in enumerate(dict.fromkeys(words[:40]))}
+    automaton = toxicity.TermAutomaton(terms)
+    for word in words:
+        near = [t for t in terms if len(t) >= toxicity.FUZZY_LENGTH and one_edit_apart(word, t)]
+        expected = (word, 0) if word in terms else (max(near, key=terms.get), 1) if near else None
+        assert automaton.match(word) == expected
 
 
 def test_repetition_figures_and_verdicts(spark):

@@ -2,8 +2,9 @@
 
 Terms are words that labelled toxic texts share and other texts don't. A Levenshtein
 automaton runs over the trie of all terms, so one walk along a word finds every term within
-the allowed edits. Around each hit a window of words tells abuse from quotation, and a
-logistic model turns the hits of a text into a probability.
+one edit: a letter missing, added or wrong, or two neighbours swapped. Around each hit, misspelt
+or not, a window of words tells abuse from quotation, and a logistic model turns the hits of a
+text into a probability.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ LEAST_TEXTS = 3         # toxic texts a term must occur in
 LEAST_SHARE = 0.9       # share of a term's texts that must be toxic
 MOST_TERMS = 5_000
 FUZZY_LENGTH = 5        # shorter terms must match exactly
+MISSPELT_WEIGHT = 0.6   # of a term that is only nearly matched
 WINDOW = 8
 MAX_REMEMBERED = 1_000_000
 QUOTE_MARKS = set("\"“”„«»‘’")
@@ -49,16 +51,18 @@ class TermAutomaton:
                     self.term.append(None)
             self.term[node] = term
         self.terms, self.ordinary = terms, ordinary
-        self.states: list[dict[int, int]] = []
+        # A state maps (node, held letter) to edits. A held letter came too early: the node's
+        # next letter must follow it for the two to count as swapped.
+        self.states: list[dict[tuple[int, str], int]] = []
         self.numbers: dict[tuple, int] = {}
         self.steps: list[dict[str, int]] = []
-        self.start = self._state({0: 0})
+        self.start = self._state({(0, ""): 0})
 
-    def _state(self, nodes: dict[int, int]) -> int:
-        for node, edits in list(nodes.items()):  # letters missing from the word
+    def _state(self, nodes: dict[tuple[int, str], int]) -> int:
+        for (node, _), edits in list(nodes.items()):  # letters missing from the word
             if edits == 0:
                 for child in self.children[node].values():
-                    nodes.setdefault(child, 1)
+                    nodes.setdefault((child, ""), 1)
         key = tuple(sorted(nodes.items()))
         if key not in self.numbers:
             self.numbers[key] = len(self.states)
@@ -67,15 +71,21 @@ class TermAutomaton:
         return self.numbers[key]
 
     def _step(self, state: int, letter: str) -> int:
-        after: dict[int, int] = {}
-        for node, edits in self.states[state].items():
+        after: dict[tuple[int, str], int] = {}
+        for (node, held), edits in self.states[state].items():
             child = self.children[node].get(letter)
+            if held:
+                if child is not None and held in self.children[child]:
+                    after.setdefault((self.children[child][held], ""), 1)
+                continue
             if child is not None:
-                after[child] = min(edits, after.get(child, 1))
+                after[child, ""] = min(edits, after.get((child, ""), 1))
             if edits == 0:
-                after.setdefault(node, 1)                       # a letter too many
+                after.setdefault((node, ""), 1)                 # a letter too many
                 for other in self.children[node].values():     # a wrong letter
-                    after.setdefault(other, 1)
+                    after.setdefault((other, ""), 1)
+                    if letter in self.children[other]:          # perhaps a swap
+                        after[node, letter] = 1
         self.steps[state][letter] = found = self._state(after) if after else -1
         return found
 
@@ -91,8 +101,8 @@ class TermAutomaton:
                 return None
         if word in self.ordinary:
             return None
-        near = [self.term[n] for n in self.states[state]
-                if self.term[n] and len(self.term[n]) >= FUZZY_LENGTH]
+        near = [self.term[n] for n, held in self.states[state]
+                if not held and self.term[n] and len(self.term[n]) >= FUZZY_LENGTH]
         return (max(near, key=lambda t: (self.terms[t], t)), 1) if near else None
 
 
@@ -100,7 +110,10 @@ FEATURES = 6
 
 
 def text_features(text: str, automaton: TermAutomaton, memory: dict[str, object]) -> list[float]:
-    """Evidence in one text: strength and number of abusive, misspelt and quoted hits."""
+    """Evidence in one text: strength and number of abusive, misspelt and quoted hits.
+
+    A misspelt hit is judged by its context like any other, at a lower weight.
+    """
     chunks = text.lower().split()
     recalled = list(map(memory.get, chunks))
     if None in recalled:
@@ -119,9 +132,10 @@ def text_features(text: str, automaton: TermAutomaton, memory: dict[str, object]
             strength = automaton.terms[hit[0]] * (0.3 if reported else 1.0)
             strength *= 1.3 if not ADDRESS.isdisjoint(window) else 1.0
             if hit[1]:
-                misspelt += 1
-                continue
-            direct += not reported
+                strength *= MISSPELT_WEIGHT
+                misspelt += not reported
+            else:
+                direct += not reported
             quoted += reported
             weight += strength
             best = max(best, strength)
@@ -200,7 +214,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = TRAIN_RO
 
 
 def score_toxicity(docs: DataFrame, model: dict) -> DataFrame:
-    """(doc_id, score 0 to 1, features) of every whole text; a null text counts as empty.
+    """(doc_id, score 0 to 1) of every whole text; a null text counts as empty.
 
     One narrow pass. The broadcast model is bounded by the number of terms. Ids may be null
     or repeat, and other columns are ignored.
