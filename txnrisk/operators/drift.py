@@ -9,15 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.stats import chi2_sf, kolmogorov_sf
+from txnrisk.operators.common import safe_ratio
 from txnrisk.operators.ranking import value_prefix_sums
 
 DISTANCE_THRESHOLD = 0.1
 TEST_THRESHOLD = 0.05
 FEW_VALUES = 5
+STABILITY_BINS = 10
+LEAST_SHARE = 0.0001  # of a bin without values
 
 
 def drift_counts(base: DataFrame, current: DataFrame, columns: Sequence[str],
@@ -106,3 +109,45 @@ def drift_tests(counts: DataFrame, per: DataFrame, threshold: float = TEST_THRES
         "feature", F.when(few, F.lit("chisquare")).otherwise(F.lit("ks")).alias("method"),
         stat.alias("statistic"), p.alias("p_value"),
         F.lit(threshold).alias("threshold"), (p < threshold).alias("drifted"))
+
+
+def stability_bins(baseline: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Tenths of a baseline: (name, edges), and (name, bin, n) with the baseline values per bin.
+
+    ``baseline`` holds (name, value, n). An edge is the smallest value that at least so many
+    tenths don't exceed; equal edges count once. Read twice, so pass a stored table.
+    """
+    ranked = value_prefix_sums(baseline, ["name"], "value", ["n"])
+    upto = (F.col("n_below") + F.col("n")) * STABILITY_BINS
+    edges = ranked.groupBy("name").agg(F.array_distinct(F.array(*[
+        F.min(F.when(upto >= F.col("n_total") * k, F.col("value"))) for k in range(1, STABILITY_BINS)])).alias("edges"))
+    return edges, in_bins(baseline, edges).groupBy("name", "bin").agg(F.sum("n").alias("n"))
+
+
+def in_bins(values: DataFrame, edges: DataFrame) -> DataFrame:
+    """Adds ``bin``: how many edges of its name a value exceeds. ``edges`` has one row per name."""
+    known = F.coalesce("edges", F.array().cast("array<double>"))  # a name without a baseline has one bin
+    number = F.size(F.filter(known, lambda e: e < F.col("value")))
+    return values.join(F.broadcast(edges), "name", "left").withColumn("bin", number).drop("edges")
+
+
+def stability_index(live: DataFrame, baseline: DataFrame, grid: DataFrame,
+                    threshold: float = DISTANCE_THRESHOLD) -> DataFrame:
+    """Population stability index of live values against a baseline, per (as_of, name) of ``grid``.
+
+    ``live`` (as_of, name, bin, n) and ``baseline`` (name, bin, n) are counts per bin, so all
+    tables here are small. Without live values the index is null.
+    """
+    bins = grid.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(STABILITY_BINS - 1))))
+    both = (bins.join(live.withColumnRenamed("n", "live"), ["as_of", "name", "bin"], "left")
+            .join(baseline.withColumnRenamed("n", "base"), ["name", "bin"], "left").na.fill(0, ["live", "base"]))
+    key = Window.partitionBy("as_of", "name")
+
+    def share(column: str) -> Column:
+        return F.greatest(safe_ratio(F.col(column), F.sum(column).over(key)), F.lit(LEAST_SHARE))
+
+    parts = both.select("as_of", "name", "live", share("live").alias("l"), share("base").alias("b"))
+    index = F.sum((F.col("l") - F.col("b")) * F.log(F.col("l") / F.col("b")))
+    return parts.groupBy("as_of", "name").agg(F.sum("live").alias("live_values"), index.alias("index")).select(
+        "as_of", "name", "live_values", F.when(F.col("live_values") > 0, F.col("index")).alias("psi"),
+        F.when(F.col("live_values") > 0, F.col("index") > threshold).alias("drifted"))

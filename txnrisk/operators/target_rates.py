@@ -7,6 +7,8 @@ and the lookup back onto rows is a join against a small aggregate.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,3 +82,32 @@ def out_of_fold_rate(df: DataFrame, category: str, label: str, id_col: str, out:
     joined = tagged.join(encoded, tagged[category].eqNullSafe(encoded["_oof_key"]) &
                          (tagged["_fold"] == encoded["_oof_fold"]), "left")
     return joined.drop("_fold", "_oof_key", "_oof_fold")
+
+
+def fold_rates(df: DataFrame, categories: Sequence[str], label: str, n_folds: int) -> tuple[DataFrame, DataFrame]:
+    """Rates of many text columns at once, from rows with a ``fold``, and the totals of all rows.
+
+    One row per column ``name`` and ``value`` (null is its own value): n, positives, the rate
+    over all rows, and ``other_rates``, whose k-th entry leaves fold k out. A value that only
+    fold k holds gets the rate of all rows outside it. One aggregate covers all columns and
+    combines before its shuffle, so a frequent value costs no more than a rare one.
+    """
+    positive = F.coalesce(F.col(label), F.lit(0)).cast("long")
+    sums = [F.count(F.lit(1)).alias("n"), F.sum("positive").alias("positives"),
+            F.array(*[F.count(F.when(F.col("fold") == k, 1)) for k in range(n_folds)]).alias("fold_n"),
+            F.array(*[F.coalesce(F.sum(F.when(F.col("fold") == k, F.col("positive"))), F.lit(0))
+                      for k in range(n_folds)]).alias("fold_positives")]
+    overall = df.select("fold", positive.alias("positive")).agg(*sums)
+    long = df.select("fold", positive.alias("positive"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("name"), F.col(c).alias("value")) for c in categories])))
+    per_value = attach_totals(long.groupBy("name", "value").agg(*sums),
+                              overall.select(*[F.col(c).alias(f"all_{c}") for c in overall.columns]))
+
+    def others(prefix: str, k: int) -> tuple[Column, Column]:
+        return (F.col(f"{prefix}positives") - F.col(f"{prefix}fold_positives")[k],
+                F.col(f"{prefix}n") - F.col(f"{prefix}fold_n")[k])
+
+    rates = [F.when(others("", k)[1] > 0, laplace_rate(*others("", k))).otherwise(laplace_rate(*others("all_", k)))
+             for k in range(n_folds)]
+    return per_value.select("name", "value", "n", "positives", laplace_rate(F.col("positives"), F.col("n")).alias("rate"),
+                            F.array(*rates).alias("other_rates")), overall

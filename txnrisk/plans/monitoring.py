@@ -15,7 +15,8 @@ from txnrisk.operators.ranking import exact_auc
 from txnrisk.plans import evaluation as runs_eval
 from txnrisk.plans.audit import audit_window_features, latest_audit_date
 from txnrisk.plans.events import point_in_time_features
-from txnrisk.plans.features import build_card_features
+from txnrisk.plans.features import (build_card_features, calendar_email_features, device_rate_map,
+                                    payment_history)
 from txnrisk.session import ensure_checkpoint_dir, ensure_utc
 from txnrisk.sources import audit as au
 from txnrisk.sources import tables
@@ -171,6 +172,48 @@ def health_check(spark: SparkSession, data_dir: str, as_of: dt.date | None = Non
                        verdict.alias("verdict"))
 
 
+def _value_counts(df: DataFrame, names: list[str], keys: tuple[str, ...] = ()) -> DataFrame:
+    """(keys, name, value, n) of many columns, rounded to 4 decimals, without null and NaN."""
+    values = F.array(*[F.struct(F.lit(c).alias("name"), F.round(null_nan(F.col(c).cast("double")), 4).alias("value"))
+                       for c in names])
+    return (df.select(*keys, F.inline(values)).where("value is not null")
+            .groupBy(*keys, "name", "value").agg(F.count(F.lit(1)).alias("n")))
+
+
+def population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how far live scores and model inputs of the last eight dates have moved from their baseline.
+
+    Scores compare with those of the champion run, inputs with all payments. Each side is
+    counted once per value; the days then share the counts of the dates they cover.
+    """
+    ensure_utc(spark)
+    ensure_checkpoint_dir(spark)
+    score, device = "fraud_probability", "device_type_fraud_rate"
+    history = payment_history(tables.payments(spark, data_dir))
+    calendar = calendar_email_features(spark, data_dir)
+    champion = tables.run_scores(spark, data_dir).join(runs_eval.champion_runs(spark, data_dir), "run_id", "left_semi")
+    devices = device_rate_map(spark, data_dir).where("not is_overall").select(
+        F.lit(device).alias("name"), F.round("rate", 4).alias("value"), "n")
+    baseline = (_value_counts(history, [c for c in ENGINEERED_FEATURES if c in history.columns])
+                .unionByName(_value_counts(calendar, [c for c in ENGINEERED_FEATURES if c in calendar.columns]))
+                .unionByName(_value_counts(champion.withColumnRenamed("score", score), [score]))
+                .unionByName(devices).groupBy("name", "value").agg(F.sum("n").alias("n")).checkpoint())
+    edges, base_bins = drift_ops.stability_bins(baseline)
+    edges = edges.checkpoint()
+
+    scored = au.latest_scored(spark, data_dir, by_date=True).select(
+        "audit_date", au.scored_fields()[0], *au.feature_columns())
+    names = [score, *ENGINEERED_FEATURES]
+    per_date = drift_ops.in_bins(_value_counts(scored, names, ("audit_date",)), edges).groupBy(
+        "audit_date", "name", "bin").agg(F.sum("n").alias("n"))
+    covering = F.explode(F.sequence("audit_date", F.date_add("audit_date", WINDOW_DAYS)))
+    live = per_date.withColumn("as_of", covering).groupBy("as_of", "name", "bin").agg(F.sum("n").alias("n"))
+    days = (tables.audit_records(spark, data_dir).agg(F.min("audit_date").alias("a"), F.max("audit_date").alias("b"))
+            .select(F.explode(F.sequence("a", "b")).alias("as_of")))
+    grid = days.withColumn("name", F.explode(F.array(*map(F.lit, names))))
+    return drift_ops.stability_index(live, base_bins, grid)
+
+
 PARITY_TOLERANCE = 0.01  # of the larger of the two values
 
 

@@ -9,8 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.operators.isotonic import fitted_pools, pool_ranges
 from txnrisk.operators.narrowing import narrow_types
-from txnrisk.plans import decisions, events, feature_report, features, monitoring, preparation
+from txnrisk.operators.ranking import label_counts
+from txnrisk.operators.sampling import seeded_rank
+from txnrisk.operators.target_rates import fold_rates, laplace_rate
+from txnrisk.plans import decisions, evaluation, events, feature_report, features, monitoring, preparation
 from txnrisk.session import ensure_utc, fresh_storage_path
 from txnrisk.sources import tables
 
@@ -79,6 +83,57 @@ def narrow_payment_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def calibrated_scores(rows: DataFrame, path: str) -> DataFrame:
+    """Store and return each run's mapping from score to fraud probability.
+
+    ``rows`` holds (run_id, score, label) of usable predictions. The mapping never falls as
+    the score rises and has the least squared error over all of a run's rows.
+    """
+    counts = label_counts(rows, ["run_id"], "score", "label").select(
+        "run_id", "score", (F.col("pos") + F.col("neg")).alias("n"), F.col("pos").alias("positives"))
+    pooled = keep(pool_ranges(counts, "run_id", "score"), f"{path}/ranges")
+    fitted = pooled.join(fitted_pools(pooled, "run_id"), ["run_id", "pool"])
+    return keep(fitted.select("run_id", "score", "n", F.col("positives").alias("frauds"), "calibrated"),
+                f"{path}/mapping")
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Real fraud probabilities for the scores of every run, which rebalanced training distorts."""
+    return calibrated_scores(evaluation.scored_rows(spark, data_dir), fresh_storage_path(spark, "calibration"))
+
+
+def encoded_categories(rows: DataFrame, path: str, n_folds: int = 5, seed: int = 42) -> DataFrame:
+    """Every text column of labelled payments as a fraud rate measured on the other folds.
+
+    ``rows`` needs TransactionID, without repeats, and isFraud; null labels count as legitimate.
+    The rates over all payments stay below ``path`` for scoring new payments: per column in
+    ``rates``, and in ``overall`` for values never seen. Joins follow the stored size of each
+    column's rates, so only small ones are copied to every executor.
+    """
+    spark = rows.sparkSession
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    folds = seeded_rank(rows.select("TransactionID"), [], "TransactionID", seed).select(
+        "TransactionID", F.pmod("_rank", F.lit(n_folds)).cast("int").alias("fold"))
+    tagged = keep(rows.select("TransactionID", "isFraud", *texts).join(folds, "TransactionID"), f"{path}/rows")
+    rates, overall = fold_rates(tagged, texts, "isFraud", n_folds)
+    rates.write.partitionBy("name").parquet(f"{path}/rates")
+    overall.select("n", "positives", laplace_rate(F.col("positives"), F.col("n")).alias("rate")) \
+        .write.parquet(f"{path}/overall")
+    stored = spark.read.schema("value string, other_rates array<double>, name string").parquet(f"{path}/rates")
+    encoded = tagged
+    for name in texts:
+        known = stored.where(F.col("name") == name).select(
+            F.col("value").alias(f"_{name}"), F.col("other_rates").alias(f"{name}_rates"))
+        encoded = encoded.join(known, F.col(name).eqNullSafe(F.col(f"_{name}")), "left")
+    return encoded.select("TransactionID", "fold", *[F.get(f"{name}_rates", "fold").alias(f"{name}_rate")
+                                                     for name in texts])
+
+
+def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All text columns of the joined payment table as fraud rates that leak no payment's own label."""
+    return encoded_categories(tables.ingest_payments(spark, data_dir), fresh_storage_path(spark, "categories"))
+
+
 def feature_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ranked feature report."""
     return keep(feature_report.feature_validation_report(spark, data_dir),
