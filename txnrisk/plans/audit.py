@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.operators.common import safe_ratio
@@ -61,42 +61,49 @@ def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_summary_from(au.audit_rows(spark, data_dir))
 
 
-def live_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-minute operations figures from the audit trail (tumbling windows of write time)."""
-    ensure_utc(spark)
-    latest = au.latest(au.audit_rows(spark, data_dir), ["transaction_id", "stage"])
-    rows = latest.select("stage", "written_at", *au.scored_fields(), *au.agent_fields())
-    is_scored = F.col("stage") == au.SCORED
-    is_agent = F.col("stage") == au.AGENT
-    d = F.col("decision")
-    a = F.col("agent_decision")
-    per = rows.groupBy(F.window("written_at", "1 minute").alias("w")).agg(
-        F.count(F.when(is_scored, 1)).alias("scored"),
-        F.avg(F.when(is_scored, F.col("latency_ms"))).alias("mean_latency_ms"),
-        F.count(F.when(is_scored & (d == "APPROVE"), 1)).alias("approve"),
-        F.count(F.when(is_scored & (d == "REVIEW"), 1)).alias("review"),
-        F.count(F.when(is_scored & (d == "HOLD"), 1)).alias("hold"),
-        F.count(F.when(is_scored & (F.col("fraud_probability") >= F.col("threshold_used")), 1))
-         .alias("_flagged"),
-        F.count(F.when(is_agent & (a == "BLOCK"), 1)).alias("block"),
-        F.count(F.when(is_agent & (a == "HOLD_AND_STEP_UP"), 1)).alias("step_up"),
-        F.count(F.when(is_agent & (a == "MONITOR"), 1)).alias("monitor"),
-    )
+def minute_totals(records: DataFrame, weight: Column) -> DataFrame:
+    """Additive totals per minute of write time over parsed audit rows, each counted ``weight`` times."""
+    rows = records.select("stage", "written_at", weight.cast("long").alias("weight"), *au.scored_fields(),
+                          *au.agent_fields())
+    is_scored, is_agent = F.col("stage") == au.SCORED, F.col("stage") == au.AGENT
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("weight"))), F.lit(0))
+
+    latency = F.when(is_scored, F.col("latency_ms"))
+    return rows.groupBy(F.window("written_at", "1 minute").start.alias("window_start")).agg(
+        F.sum("weight").alias("records"), total(is_scored).alias("scored"),
+        F.sum(latency * F.col("weight")).alias("latency_sum"), total(latency.isNotNull()).alias("latency_count"),
+        *[total(is_scored & (F.col("decision") == d)).alias(d.lower()) for d in ("APPROVE", "REVIEW", "HOLD")],
+        total(is_scored & (F.col("fraud_probability") >= F.col("threshold_used"))).alias("flagged"),
+        *[total(is_agent & (F.col("agent_decision") == d)).alias(name) for d, name in (
+            ("BLOCK", "block"), ("HOLD_AND_STEP_UP", "step_up"), ("MONITOR", "monitor"))])
+
+
+def figures_per_minute(totals: DataFrame) -> DataFrame:
+    """Rates, shares and money per minute from ``minute_totals``."""
     # One row per active minute: a running total over them is a small ordered pass.
     running = Window.orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
-    out = per.select(F.col("w.start").alias("window_start"), "*").drop("w")
-    return out.select(
-        "window_start", "scored", (F.col("scored") / 60.0).alias("throughput"), "mean_latency_ms",
+    return totals.select(
+        "window_start", "scored", (F.col("scored") / 60.0).alias("throughput"),
+        safe_ratio(F.col("latency_sum"), F.col("latency_count"), None).alias("mean_latency_ms"),
         "approve", "review", "hold",
         safe_ratio(F.col("hold"), F.col("scored")).alias("hold_share"),
         safe_ratio(F.col("review"), F.col("scored")).alias("review_share"),
-        safe_ratio(F.col("_flagged"), F.col("scored")).alias("flag_rate"),
+        safe_ratio(F.col("flagged"), F.col("scored")).alias("flag_rate"),
         "block", "step_up", "monitor",
         (F.col("hold") * SAVING_PER_HOLD).alias("saving"),
         (F.col("review") * COST_PER_REVIEW).alias("review_cost"),
         F.sum("scored").over(running).alias("cumulative_scored"))
 
 
+def live_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-minute operations figures from the audit trail (batch form)."""
+    ensure_utc(spark)
+    latest = au.latest(au.audit_rows(spark, data_dir), ["transaction_id", "stage"])
+    return figures_per_minute(minute_totals(latest, F.lit(1)))
+
+
 METRIC_UNITS = (
     ("TransactionsProcessed", "scored", 1.0, "Count"),
     ("FraudRate", "hold_share", 100.0, "Percent"),
