@@ -287,16 +287,23 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield batch_of(out, ["key", "doc", "start", "piece"], [big, big, pa.int32(), binary])
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, types = ["doc", "start", "window"], [big, pa.int32(), binary]
+        def settled(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+            """Windows without their bytes where a smaller document among these rows has them too."""
+            least: dict[bytes, int] = {}
+            for doc, _, window in rows:
+                if doc <= least.get(window, doc):
+                    least[window] = doc
+            return batch_of([(doc, start, None if doc > least[window] else window) for doc, start, window in rows],
+                            ["doc", "start", "window"], [big, pa.int32(), binary])
+
+        out = []
         for batch in batches:
-            out = []
             for _, doc, start, piece in zip(*(c.to_pylist() for c in batch.columns)):
-                for k in range(len(piece) - LENGTH + 1):
-                    out.append((doc, start + k, piece[k:k + LENGTH]))
-                    if len(out) == SHARD_BYTES:
-                        yield batch_of(out, names, types)
-                        out = []
-            yield batch_of(out, names, types)
+                out += [(doc, start + k, piece[k:k + LENGTH]) for k in range(len(piece) - LENGTH + 1)]
+                if len(out) >= SHARD_BYTES:
+                    yield settled(out)
+                    out = []
+        yield settled(out)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def runs(pieces: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
@@ -322,9 +329,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shared = (pieces(0).repartition("key").sortWithinPartitions("key")
               .mapInArrow(compare, "doc long, start int, size int"))
     if not found.where("kind = 2").isEmpty():
+        # A window that many documents share is settled among thousands of rows at a time first,
+        # so the task it then meets in sees only the smallest document of each lot.
+        dealt = store(pieces(2).mapInArrow(windows, "doc long, start int, window binary"), "windows")
         least = F.min("doc").over(Window.partitionBy("window"))
-        shared = shared.union(pieces(2).mapInArrow(windows, "doc long, start int, window binary")
-                              .withColumn("least", least).where("doc > least")
+        others = dealt.where("window is not null").withColumn("least", least).where("doc > least").drop("least")
+        shared = shared.union(dealt.where("window is null").union(others)
                               .select("doc", "start", F.lit(LENGTH).alias("size")))
     spans = (found.where("kind = 1").select("doc", "start", "size").union(shared)
              .groupBy("doc").agg(F.collect_list(F.struct("start", "size")).alias("spans")))
