@@ -15,6 +15,7 @@ def joins(df: DataFrame, kind: str) -> list[str]:
 @pytest.mark.parametrize("query", [
     evaluation.benchmark_floor,
     evaluation.binned_roc_auc,
+    evaluation.champion_challenger,
 ])
 def test_payments_are_not_broadcast(spark, query):
     df = query(spark, sf_dir("sf0.001"))
