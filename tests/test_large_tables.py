@@ -16,6 +16,7 @@ def joins(df: DataFrame, kind: str) -> list[str]:
     evaluation.benchmark_floor,
     evaluation.binned_roc_auc,
     evaluation.champion_challenger,
+    evaluation.subgroup_recall,
 ])
 def test_payments_are_not_broadcast(spark, query):
     df = query(spark, sf_dir("sf0.001"))
