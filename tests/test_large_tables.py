@@ -17,6 +17,7 @@ def joins(df: DataFrame, kind: str) -> list[str]:
     evaluation.binned_roc_auc,
     evaluation.champion_challenger,
     evaluation.subgroup_recall,
+    evaluation.pr_curve,
 ])
 def test_payments_are_not_broadcast(spark, query):
     df = query(spark, sf_dir("sf0.001"))
