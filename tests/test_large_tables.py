@@ -18,6 +18,7 @@ def joins(df: DataFrame, kind: str) -> list[str]:
     evaluation.champion_challenger,
     evaluation.subgroup_recall,
     evaluation.pr_curve,
+    evaluation.roc_auc,
 ])
 def test_payments_are_not_broadcast(spark, query):
     df = query(spark, sf_dir("sf0.001"))
