@@ -19,6 +19,7 @@ def joins(df: DataFrame, kind: str) -> list[str]:
     evaluation.subgroup_recall,
     evaluation.pr_curve,
     evaluation.roc_auc,
+    evaluation.run_leaderboard,
 ])
 def test_payments_are_not_broadcast(spark, query):
     df = query(spark, sf_dir("sf0.001"))
