@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.conftest import sf_dir
+from txnrisk.operators import feature_stats as fs
 from txnrisk.plans import evaluation
 
 
@@ -25,3 +26,15 @@ def test_payments_are_not_broadcast(spark, query):
     df = query(spark, sf_dir("sf0.001"))
     assert joins(df, "SortMergeJoin")
     assert not [line for line in joins(df, "BroadcastHashJoin") if "[TransactionID#" in line]
+
+
+@pytest.mark.parametrize("statistic", ["mann_whitney_tests"])
+def test_values_of_a_feature_are_not_gathered_in_one_task(spark, statistic):
+    table = spark.range(100).selectExpr("cast(id % 2 as int) as isFraud", "cast(id as double) as a", "id * 2.0 as b")
+    long = fs.long_values(table, ["a", "b"])
+    counts = fs.value_label_counts(long)
+    kinds = fs.feature_kinds(table, ["a", "b"], counts)
+    df = getattr(fs, statistic)(long if statistic == "class_histogram" else counts, kinds)
+    by_feature = [line for line in joins(df, "SortMergeJoin") if line.split("SortMergeJoin [")[1].count("feature#") and
+                  "value" not in line and "bin" not in line and "label" not in line]
+    assert not by_feature
