@@ -28,7 +28,7 @@ def test_payments_are_not_broadcast(spark, query):
     assert not [line for line in joins(df, "BroadcastHashJoin") if "[TransactionID#" in line]
 
 
-@pytest.mark.parametrize("statistic", ["mann_whitney_tests"])
+@pytest.mark.parametrize("statistic", ["mann_whitney_tests", "class_histogram"])
 def test_values_of_a_feature_are_not_gathered_in_one_task(spark, statistic):
     table = spark.range(100).selectExpr("cast(id % 2 as int) as isFraud", "cast(id as double) as a", "id * 2.0 as b")
     long = fs.long_values(table, ["a", "b"])
