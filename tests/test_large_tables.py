@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 
 from tests.conftest import sf_dir
 from txnrisk.operators import feature_stats as fs
-from txnrisk.plans import evaluation
+from txnrisk.plans import evaluation, preparation
 
 
 def joins(df: DataFrame, kind: str) -> list[str]:
@@ -17,6 +17,7 @@ def joins(df: DataFrame, kind: str) -> list[str]:
     evaluation.benchmark_floor,
     evaluation.binned_roc_auc,
     evaluation.champion_challenger,
+    preparation.undersample,
     evaluation.subgroup_recall,
     evaluation.pr_curve,
     evaluation.roc_auc,
