@@ -89,3 +89,16 @@ def test_stored_models_score_as_before(spark, rows, tmp_path):
 
 def test_one_class_gives_no_trees(rows):
     assert gbt.fit(rows.where("label = 0"), SMALL).trees == []
+
+
+def test_a_data_set_of_several_blocks_is_fitted_without_a_job_per_level(spark):
+    made_up = spark.range(150_000).selectExpr(
+        "if(id % 5 = 0, 'validation', 'train') as split", "cast(id % 7 = 0 as int) as label",
+        "array(cast(id % 7 + id % 3 as double), cast(id % 11 as double)) as inputs")
+    spark.sparkContext.setJobGroup("one-fit", "")
+    try:
+        model = gbt.fit(made_up, replace(SMALL, max_iter=20, patience=20))
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("one-fit"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert model.trees and jobs < 20
