@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from tests.conftest import sf_dir
 from txnrisk.operators import feature_stats as fs
 from txnrisk.plans import evaluation, preparation
+from txnrisk.sources import tables
 
 
 def joins(df: DataFrame, kind: str) -> list[str]:
@@ -39,3 +40,12 @@ def test_values_of_a_feature_are_not_gathered_in_one_task(spark, statistic):
     by_feature = [line for line in joins(df, "SortMergeJoin") if line.split("SortMergeJoin [")[1].count("feature#") and
                   "value" not in line and "bin" not in line and "label" not in line]
     assert not by_feature
+
+
+def test_repeated_payments_are_dropped_without_aggregating_columns(spark, tmp_path):
+    rows = [(1, 5.0, "a"), (1, 5.0, "a"), (2, float("nan"), None), (None, 7.0, "c"), (None, 7.0, "c")]
+    spark.createDataFrame(rows, "TransactionID long, TransactionAmt double, ProductCD string") \
+        .write.parquet(f"{tmp_path}/payments.parquet")
+    df = tables.payments(spark, str(tmp_path))
+    assert "Aggregate" not in df._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, df.collect()), key=str) == sorted([(1, 5.0, "a"), (2, None, None), (None, 7.0, "c")], key=str)
