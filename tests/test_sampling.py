@@ -30,6 +30,22 @@ def test_split_sizes_are_exact_and_layout_free(spark):
     assert sorted(other.select("id", "split").collect()) != sorted(one.select("id", "split").collect())
 
 
+def test_split_ranks_only_ids_and_labels(spark):
+    """Other columns are never shuffled by rank, and copies of an id still count one by one."""
+    df = _table(spark).unionByName(_table(spark))
+    split = sm.stratified_split(df, "y", "id")
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    by_rank = [line for line in plan.splitlines() if "SortMergeJoin" in line and "_h#" in line]
+    wide = split.select("a", "b", "split")._jdf.queryExecution().optimizedPlan().toString()
+    assert by_rank
+    assert not [line for line in wide.splitlines() if "_h#" in line and (" a#" in line or ",a#" in line or "[a#" in line)]
+    counts = {(r["y"], r["split"]): r["count"] for r in split.groupBy("y", "split").count().collect()}
+    for y, n in ((1, 74), (0, 826)):
+        test = math.floor(0.2 * n + 0.5)
+        val = math.floor(0.15 * (n - test) + 0.5)
+        assert (counts[(y, "test")], counts[(y, "validation")]) == (test, val)
+
+
 def test_folds_balanced(spark):
     folds = sm.stratified_folds(_table(spark), "y", "id", 5)
     sizes = {}
