@@ -30,6 +30,25 @@ def test_chunked_ids_equal_the_library(name):
             assert np.frombuffer(b"".join(values), "<u4").tolist() == library_ids(name, text)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_a_word_is_merged_once_however_often_it_occurs(name):
+    with open(tokenizer_file(name), encoding="utf-8") as file:
+        encoder = tokens.ChunkEncoder(file.read(), bytes)
+    merge, merged = encoder.merge, []
+    encoder.merge = lambda word: merged.append(word) or merge(word)
+    for _ in range(2):
+        encoder.encode(["x zebralike zebralike, (zebralike) zebralike.", "y zebralike!\nx"] * 50)
+    assert len([word for word in merged if "zebralike" in word]) == 1
+
+
+def test_added_tokens_made_of_letters_are_found_inside_words():
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    tokenizer.add_tokens(["zebra"])
+    text = "zebra a zebra, xzebrax\nzebra"
+    found = tokens.ChunkEncoder(tokenizer.to_str(), bytes).encode([text])[0]
+    assert np.frombuffer(b"".join(found), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_counts_handle_nulls_repeats_and_extra_columns(spark):
     rows = [(k, t, "x") for k, t in enumerate(ODD)] + [(None, "a b", "x"), (1, None, "x"), (2, ODD[2], None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens string")

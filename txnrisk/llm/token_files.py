@@ -52,17 +52,21 @@ def encode_block(ids: np.ndarray, table: FrequencyTable) -> bytes:
     rows = -(-n // LANES)
     state = np.full(LANES, LOW, np.uint64)
     words: list[np.ndarray] = []
+    # With q = x // f, the new state q * 2**SCALE_BITS + x % f + start is x + q * spare + start.
     freq, start = table.freq[ids], table.start[ids]
-    shift = np.uint64(63 - SCALE_BITS)
+    spare, limit = np.uint64(1 << SCALE_BITS) - freq, freq << np.uint64(63 - SCALE_BITS)
     for row in range(rows - 1, -1, -1):
         a, b = row * LANES, min(n, (row + 1) * LANES)
-        f, x = freq[a:b], state[:b - a]
-        full = x >= (f << shift)
-        if full.any():
-            words.append((x[full] & np.uint64(0xFFFFFFFF)).astype("<u4"))
-            x = np.where(full, x >> np.uint64(32), x)
-        q = x // f
-        state[:b - a] = (q << np.uint64(SCALE_BITS)) + (x - q * f) + start[a:b]
+        x = state[:b - a]
+        full = np.flatnonzero(x >= limit[a:b])
+        if len(full):
+            shed = x[full]
+            words.append(shed.astype("<u4"))  # the low half
+            x[full] = shed >> np.uint64(32)
+        more = x // freq[a:b]
+        more *= spare[a:b]
+        x += more
+        x += start[a:b]
     return state.astype("<u8").tobytes() + b"".join(w.tobytes() for w in reversed(words))
 
 
@@ -96,8 +100,8 @@ def count_ids(texts: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
         for batch in batches:
-            for ids in batch.column(0).to_pylist():
-                total += np.bincount(np.frombuffer(ids, "<u4"), minlength=size)
+            ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4")
+            total += np.bincount(ids, minlength=size)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen])],
                                          ["id", "n"])

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import hashlib
 import json
-import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from itertools import count
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -25,7 +25,10 @@ from txnrisk.llm.common import worker_store
 
 # ASCII punctuation: neither letter, digit nor white space.
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+# White space of any kind before a space: there, the space need not begin a pre-token.
+WIDE_SPACE = r"[\s\x0B\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}] "
 MAX_REMEMBERED = 600_000
+GROUP_BYTES = 16 << 20  # text encoded at a time
 
 
 def load_tokenizer(spec: str):
@@ -46,6 +49,12 @@ def drops_white_space(tokenizer) -> bool:
     return ids(" \n\t") == [] and ids("a b\nc") == ids("a") + ids("b") + ids("c")
 
 
+def byte_characters() -> str:
+    """The character that stands for each byte in a byte-level vocabulary."""
+    printed, others = {*range(33, 127), *range(161, 173), *range(174, 256)}, count(256)
+    return "".join(chr(b if b in printed else next(others)) for b in range(256))
+
+
 def one_token_words(spec: str) -> list[str]:
     """Vocabulary strings that, encoded alone, give exactly one token.
 
@@ -64,129 +73,120 @@ def one_token_words(spec: str) -> list[str]:
 
 
 class ChunkEncoder:
-    """Encodes texts chunk by chunk and remembers what each chunk gave.
+    """Encodes many texts at once, chunk by chunk, and remembers what each word gave.
 
-    ``value`` turns a chunk's id buffer (little-endian unsigned 32-bit) into what is kept:
-    the bytes themselves, or their number of ids. Memory is bounded: with ``MAX_REMEMBERED``
-    chunks it starts anew, and chunks of the memory before move over when they are met again.
+    ``value`` turns an id buffer (little-endian unsigned 32-bit) into what is kept: the bytes
+    themselves, or their number of ids. Memory is bounded: with ``MAX_REMEMBERED`` words it
+    starts anew, and words of the memory before move over when they are met again.
     """
 
     def __init__(self, spec: str, value: Callable[[bytes], object], known: dict | None = None):
-        from tokenizers import pre_tokenizers
-
         self.full = load_tokenizer(spec)
+        self.merge = self.full.model.tokenize
         self.value = value
-        self.empty = value(b"")
         self.dropped = drops_white_space(self.full)
         model = json.loads(spec)
         pre = model.get("pre_tokenizer") or {}
         self.chunked = self.dropped or (pre.get("type") == "ByteLevel" and pre.get("use_regex")
                                         and not pre.get("add_prefix_space")
                                         and not model.get("normalizer"))
-        # The same vocabulary and merges for words that need no normalising or splitting.
-        self.words = load_tokenizer(spec)
-        self.words.normalizer = None
-        self.words.pre_tokenizer = pre_tokenizers.Sequence([
-            pre_tokenizers.Split("\n", "removed"),
-            pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        mark = self.words.encode("0", add_special_tokens=False).ids
-        self.mark = mark[0] if len(mark) == 1 else None
+        # An added token made of letters could stand inside a word, where merging would miss it.
+        self.plain = not any(t["content"].strip().isalpha() for t in model.get("added_tokens") or ())
+        self.characters = byte_characters()
         self.known = known or {}
-        self.chunks: dict = dict(self.known)
-        self.units: dict[str, object] = {}
-        self.older: tuple[dict, dict] = {}, {}
-
-    def ids(self, text: str) -> bytes:
-        return array("I", self.full.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def split(self, text: str) -> list:
-        """Chunks whose ids, joined, are the ids of the text; the first stands in a tuple
-        where the others carry a leading space."""
-        if self.dropped:
-            return text.replace("\n", " ").split(" ")
-        parts: list = text.split(" ")
-        parts[0] = (parts[0],)
-        return parts
+        # Words as they follow a space; a line break stands before those that follow none.
+        self.words: dict[str, object] = dict(self.known)
+        self.others: dict[str, object] = {}  # any other text, as the full tokenizer has it
+        self.older: dict[str, object] = {}
 
     def encode(self, texts: Iterable[str]) -> list[list]:
         """Per text, the values of its chunks in order."""
-        if len(self.chunks) > MAX_REMEMBERED:
-            self.older = self.chunks, self.units
-            self.chunks, self.units = dict(self.known), {}
-        recall = self.chunks.get
-        out, unseen = [], set()
-        for text in texts:
-            if not self.chunked or not self.dropped and re.search(r"\s ", text):
-                out.append((None, [self.value(self.ids(text))]))
-                continue
-            parts = self.split(text)
-            values = list(map(recall, parts))
-            if None in values:
-                unseen.update(p for p, v in zip(parts, values) if v is None)
-                out.append((parts, None))
-            else:
-                out.append((None, values))
-        if unseen:
-            before = self.older[0]
-            again = {c: before[c] for c in unseen if c in before}
-            self.chunks.update(again)
-            self._learn(list(unseen - again.keys()))
-        look = self.chunks.__getitem__
-        return [values if parts is None else list(map(look, parts)) for parts, values in out]
-
-    def _learn(self, chunks: list) -> None:
-        plans = [self._units(c) for c in chunks]
-        words, others, before = set(), set(), self.older[1]
-        for plan in plans:
-            for unit, is_word in plan:
-                if unit not in self.units:
-                    if unit in before:
-                        self.units[unit] = before[unit]
-                    else:
-                        (words if is_word else others).add(unit)
-        self._merge(list(words))
-        for unit in others:
-            self.units[unit] = self.value(self.ids(unit))
-        units = self.units
-        for chunk, plan in zip(chunks, plans):
-            value = units[plan[0][0]]
-            for unit, _ in plan[1:]:
-                value = value + units[unit]
-            self.chunks[chunk] = value
-
-    def _units(self, chunk) -> list[tuple[str, bool]]:
-        """Pre-tokens of a chunk made of plain words, end punctuation and single line
-        breaks; any other chunk is one unit for the full tokenizer."""
-        first = type(chunk) is tuple
-        text = chunk[0] if first else chunk
-        lead = "" if first or self.dropped else " "
-        if text.isalpha() and text.isascii() and self.mark is not None:
-            return [(text.lower() if self.dropped else lead + text, True)]
-        units: list[tuple[str, bool]] = []
-        for n, line in enumerate(text.split("\n")):
-            core = line.rstrip(PUNCTUATION)
-            if not core.isalpha() or max(core) > "\xff" or self.mark is None:
-                return [(lead + text, False)]
-            if n:
-                units.append(("\n", False))
-            word = core.lower() if self.dropped else core
-            units.append((word if n else lead + word, True))
-            if len(core) < len(line):
-                units.append((line[len(core):], False))
-        return units
-
-    def _merge(self, words: list[str]) -> None:
-        """Encode many words in one call; a digit, which no word holds, parts them."""
-        for at in range(0, len(words), 4096):
-            some = words[at:at + 4096]
-            ids = array("I", self.words.encode_batch_fast(
-                ["\n0\n".join(some)], add_special_tokens=False)[0].ids)
-            raw, start, mark = ids.tobytes(), 0, self.mark
-            for word in some[:-1]:
-                end = ids.index(mark, start)
-                self.units[word] = self.value(raw[4 * start:4 * end])
-                start = end + 1
-            self.units[some[-1]] = self.value(raw[4 * start:])
+        values, code, begin = self.encode_column(pa.array(texts, pa.string()))
+        return [[values[c] for c in code[a:b]] for a, b in zip(begin, begin[1:])]
+
+    def encode_column(self, texts: pa.Array) -> tuple[list, np.ndarray, np.ndarray]:
+        """Values of the different chunks of all texts, which of them each chunk has, and where
+        the chunks of every text begin, with the end of the last.
+
+        Every different chunk is looked up once, however often it occurs.
+        """
+        if len(self.words) + len(self.others) > MAX_REMEMBERED:
+            self.older, self.words, self.others = self.words, dict(self.known), {}
+        apart = []  # texts that can't be cut
+        if self.dropped:
+            texts = pc.replace_substring(texts, "\n", " ")
+        else:
+            whole = pc.match_substring_regex(texts, WIDE_SPACE if self.chunked else "")
+            apart = np.flatnonzero(whole.to_numpy(zero_copy_only=False)).tolist()
+        parts = pc.split_pattern(pc.if_else(whole, "", texts) if apart else texts, " ")
+        begin, found = np.array(parts.offsets), parts.values.dictionary_encode()
+        code, chunks = np.array(found.indices), found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        values = self._after_space(chunks)
+        if not self.dropped:
+            first, place = np.unique(code[begin[:-1]], return_inverse=True)
+            code[begin[:-1]] = len(values) + place
+            values += [self._joined(chunks[c], False) for c in first.tolist()]
+        for k in apart:
+            code[begin[k]] = len(values)
+            values.append(self._ids(texts[k].as_py()))
+        return values, code, begin
+
+    def _after_space(self, chunks: list[str]) -> list:
+        """Values of chunks that follow a space; most are a word with or without end punctuation."""
+        recall, others, values = self.words.get, self.others, []
+        for chunk in chunks:
+            word = chunk.rstrip(PUNCTUATION)
+            value = recall(word)
+            if value is None:
+                value = self._word(word, True)
+            if value is None:
+                value = self._joined(chunk, True)
+            elif len(word) < len(chunk):
+                end = chunk[len(word):]
+                value = value + (others[end] if end in others else self._other(end))
+            values.append(value)
+        return values
+
+    def _joined(self, chunk: str, spaced: bool) -> object:
+        """The value of a chunk, joined from its pre-tokens if it is made of plain words, end
+        punctuation and single line breaks; any other goes to the full tokenizer."""
+        values = []
+        for n, line in enumerate(chunk.split("\n")):
+            word = line.rstrip(PUNCTUATION)
+            value = self._word(word, spaced and not n)
+            if value is None:
+                return self._other(" " + chunk if spaced and not self.dropped else chunk)
+            values += [self._other("\n")] * (n > 0) + [value]
+            if len(word) < len(line):
+                values.append(self._other(line[len(word):]))
+        value = values[0]
+        for more in values[1:]:
+            value = value + more
+        return value
+
+    def _word(self, word: str, spaced: bool) -> object:
+        """The value of a plain word, None for any other. Plain words need no normalising or
+        splitting, so they go straight to the library's merge loop."""
+        key = word if spaced else "\n" + word
+        value = self.words.get(key)
+        if value is None and self.plain and word.isalpha() and (word.isascii() or max(word) <= "\xff"):
+            value = self.older.get(key)
+            if value is None:
+                text = word.lower() if self.dropped else " " + word if spaced else word
+                value = self.known.get(text)
+            if value is None:
+                text = text.encode().decode("latin-1").translate(self.characters)
+                value = self.value(array("I", [token.id for token in self.merge(text)]).tobytes())
+            self.words[key] = value
+        return value
+
+    def _other(self, text: str) -> object:
+        if text not in self.others:
+            self.others[text] = self._ids(text)
+        return self.others[text]
+
+    def _ids(self, text: str) -> object:
+        return self.value(array("I", self.full.encode(text, add_special_tokens=False).ids).tobytes())
 
 
 def encoder_for(spec: str, kind: str, words: list[str] | None = None) -> ChunkEncoder:
@@ -206,6 +206,15 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterato
             yield batch.slice(at, rows)
 
 
+def text_batches(batches: Iterator[pa.RecordBatch], column: int = 1) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``GROUP_BYTES`` of text."""
+    for batch in batches:
+        lot = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(), dtype=np.int64) // GROUP_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(lot)) + 1).tolist(), batch.num_rows]
+        for begin, end in zip(cuts, cuts[1:]):
+            yield batch.slice(begin, end - begin)
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Bytes and tokens of every whole text, and whether the tokens exceed ``limit``.
@@ -222,8 +231,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048,
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(shared.value[0], "count", shared.value[1])
-        for batch in small_batches(batches):
-            counts = [sum(v) for v in encoder.encode(batch.column(1).to_pylist())]
+        for batch in text_batches(batches):
+            values, code, begin = encoder.encode_column(batch.column(1))
+            total = np.concatenate([[0], np.cumsum(np.array(values, np.int64)[code])])
+            counts = total[begin[1:]] - total[begin[:-1]]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pc.binary_length(batch.column(1)).cast(pa.int64()),
                  pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
@@ -247,10 +258,16 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, end_id: int | None = 0,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(shared.value, "ids")
-        for batch in small_batches(batches):
-            ids = [b"".join(chain(v, (end,))) for v in encoder.encode(batch.column(1).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())],
-                                             ["doc_id", "ids"])
+        for batch in text_batches(batches):
+            values, code, begin = encoder.encode_column(batch.column(1))
+            code = np.insert(code, begin[1:], len(values))  # the end id after every text
+            ids = pa.array([*values, end], pa.binary()).take(pa.array(code))
+            # The chunks' ids stand one after the other, so texts only need other offsets.
+            _, offsets, data = ids.buffers()
+            begin = np.frombuffer(offsets, np.int32)[begin + np.arange(len(begin))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(begin), data])],
+                ["doc_id", "ids"])
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(encode, f"doc_id {id_type}, ids binary")
