@@ -147,3 +147,19 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicates(none).count() == 0
     assert repeats.remove_repeats(none).count() == 0
+
+
+def test_large_values_are_ordered_stably():
+    random_signs = np.random.default_rng(5)
+    signs = random_signs.integers(0, 2**64, 50, np.uint64)[random_signs.integers(0, 50, 3000)]
+    assert (repeats.stable_order(signs) == np.argsort(signs, kind="stable")).all()
+
+
+def test_rows_are_fully_ordered_where_keys_repeat():
+    source = np.random.default_rng(6)
+    rows = np.empty(2000, repeats.ROW)
+    for name, most in (("key", 1500), ("hash", 3), ("doc", 20), ("start", 9), ("size", 2)):
+        rows[name] = source.integers(0, most, len(rows))
+    expected = rows[np.lexsort([rows[name] for name in ("start", "doc", "size", "hash", "key")])]
+    assert (repeats.first_of_each(rows)[0] == expected).all()
+    assert len(repeats.first_of_each(rows[:0])[0]) == 0

@@ -90,7 +90,11 @@ def unpack(blob: bytes) -> np.ndarray:
 
 def first_of_each(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows sorted by key, content and document, and which stand first for their content."""
-    rows = rows[np.lexsort((rows["start"], rows["doc"], rows["size"], rows["hash"], rows["key"]))]
+    rows = rows[np.argsort(rows["key"])]
+    again = rows["key"][1:] == rows["key"][:-1]
+    several = np.flatnonzero(np.append(again, False) | np.append(False, again)[:len(rows)]) if len(rows) else []
+    some = rows[several]  # most keys have one row, and need no further order
+    rows[several] = some[np.lexsort((some["start"], some["doc"], some["size"], some["hash"], some["key"]))]
     first = np.ones(len(rows), bool)
     first[1:] = ((rows["key"][1:] != rows["key"][:-1]) | (rows["hash"][1:] != rows["hash"][:-1])
                  | (rows["size"][1:] != rows["size"][:-1]))
@@ -118,6 +122,15 @@ def batch_of(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> p
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
+def stable_order(signs: np.ndarray) -> np.ndarray:
+    """The stable order of unsigned 64-bit values, two bytes at a time, which numpy sorts by counting."""
+    order = np.argsort(signs.astype(np.uint16), kind="stable")
+    for bits in (16, 32, 48):
+        part = (signs >> np.uint64(bits)).astype(np.uint16)
+        order = order.take(np.argsort(part.take(order), kind="stable"))
+    return order
+
+
 def transform(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Suffix order by the first 50 characters, and the eight characters before each suffix.
 
@@ -131,10 +144,9 @@ def transform(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         before = (before << np.uint64(8)) | ring[k:k + len(text)]
     order = np.arange(len(text))
     for step in (2, 8, 8, 8, 8, 8, 8):
+        sign = before.take(order)
+        order = order.take(np.argsort(sign.astype(np.uint16), kind="stable") if step == 2 else stable_order(sign))
         order = (order - step) % len(text)
-        sign = before[(order + step) % len(text)]
-        sign = (sign & np.uint64(0xFFFF)).astype(np.uint16) if step == 2 else sign
-        order = order[np.argsort(sign, kind="stable")]
     return order, before[order]
 
 
@@ -154,7 +166,7 @@ def merge(shards: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         place[np.argsort(source, kind="stable")] = np.arange(len(source))
         sign = signs[place]
         sign = (sign & np.uint64(0xFFFF)).astype(np.uint16) if step == 2 else sign
-        order = np.argsort(sign, kind="stable")
+        order = np.argsort(sign, kind="stable") if step == 2 else stable_order(sign)
         source, block, sign = source[order], block[order], sign[order]
         parted = np.ones(len(source), bool)
         parted[1:] = (sign[1:] != sign[:-1]) | (block[1:] != block[:-1])
